@@ -10,9 +10,18 @@ session's shared checkpoint folder and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from oratio.plans import reports
-from oratio.sources.warehouse import read_exported_warehouse
+from oratio.functions import scores
+from oratio.functions.dates import parse_written_date, written_date_status
+from oratio.operators import checks, dimensions, joins, sketches
+from oratio.operators.classify import accepted_rows, classify_typed, classify_written, rejected_rows, stored_scores
+from oratio.operators.conform import conform_columns
+from oratio.operators.keys import assign_dense_ids, pin, with_speech_keys
+from oratio.plans import load, reports
+from oratio.schema import EMOTIONS, PROPORTIONAL, RAW
+from oratio.session import work_dir
+from oratio.sources.warehouse import read_exported_warehouse, read_table
 
 
 def _wh(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -94,3 +103,214 @@ def lowest_sadness(spark: SparkSession, tables_dir: str) -> DataFrame:
 def warehouse_report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All twelve warehouse reports as one long result."""
     return reports.warehouse_report_suite(_wh(spark, tables_dir))
+
+
+# Exported corpora.
+
+def _written_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corpus exactly as a CSV reader returns it: every value text."""
+    return read_table(spark, tables_dir, "speeches_csv")
+
+
+def _typed_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "speeches_typed")
+
+
+def _clean_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return classify_written(conform_columns(_written_corpus(spark, tables_dir)))
+
+
+def _clean_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return classify_typed(conform_columns(_typed_corpus(spark, tables_dir)))
+
+
+# Integrity checks of the exported warehouse.
+
+def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Duplicated values of every primary and unique key."""
+    return checks.check_unique(_wh(spark, tables_dir), prefix="wh_")
+
+
+def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULLs in required columns, one row per row and column."""
+    return checks.check_not_null(_wh(spark, tables_dir), prefix="wh_")
+
+
+def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """References that point at no parent row."""
+    return checks.check_foreign_keys(_wh(spark, tables_dir), prefix="wh_")
+
+
+def warehouse_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violation counts of every declared constraint."""
+    return checks.integrity_report(_wh(spark, tables_dir), prefix="wh_")
+
+
+def unreferenced_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score rows no speech refers to."""
+    return checks.unreferenced_scores(_wh(spark, tables_dir))
+
+
+def date_dim_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days missing from the calendar between its first and last day."""
+    return checks.date_dim_gaps(_wh(spark, tables_dir)["date_dim"])
+
+
+# Warehouse joins.
+
+def join_speech_politician(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each speech with its speaker row."""
+    wh = _wh(spark, tables_dir)
+    return joins.join_speech_politician(wh["speech"], wh["politician"])
+
+
+def join_politician_party(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every politician with its party name."""
+    wh = _wh(spark, tables_dir)
+    return joins.join_politician_party(wh["politician"], wh["party"])
+
+
+def join_speech_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each speech with its stored scores."""
+    wh = _wh(spark, tables_dir)
+    return joins.join_speech_scores(wh["speech"], wh["nrc_encoding"])
+
+
+# Corpus steps of the raw profile.
+
+def conform_written_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The written corpus narrowed to row_id and the nine columns loads use."""
+    return conform_columns(_written_corpus(spark, tables_dir))
+
+
+def parse_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each written date as a day, with its status: ok, missing or malformed."""
+    corpus = _written_corpus(spark, tables_dir)
+    return corpus.select(
+        F.col("row_id"),
+        F.col("Date").alias("date_raw"),
+        parse_written_date(F.col("Date")).alias("speech_date"),
+        written_date_status(F.col("Date")).alias("date_status"),
+    )
+
+
+def fill_missing_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five written scores as numbers (missing 0.0, unreadable NULL) and a bad-score flag."""
+    clean = _clean_written(spark, tables_dir)
+    return clean.select("row_id", *EMOTIONS, "has_bad_score")
+
+
+def reject_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows a raw-profile load does not insert, with the first reason that applies."""
+    return rejected_rows(_clean_written(spark, tables_dir))
+
+
+def party_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct party name of the written corpus, with an id."""
+    return dimensions.party_dim(_clean_written(spark, tables_dir))
+
+
+def politician_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct (speaker, party) pair of the written corpus, with an id."""
+    pairs = dimensions.politician_pairs(_clean_written(spark, tables_dir))
+    return assign_dense_ids(pairs, ["speaker_name", "party_name"]).select(
+        "id", F.col("speaker_name").alias("name"), "party_name"
+    )
+
+
+def date_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earliest and latest valid date of the written corpus."""
+    return dimensions.date_bounds(_clean_written(spark, tables_dir))
+
+
+def date_dim_observed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gap-free calendar over the written corpus's valid dates."""
+    return dimensions.date_dim_observed(_clean_written(spark, tables_dir))
+
+
+def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The exported party dimension merged with the corpus's new party names."""
+    party = _wh(spark, tables_dir)["party"]
+    names = _clean_written(spark, tables_dir).select(F.col("party_name").alias("name"))
+    return dimensions.insert_if_absent(party, names, "name")
+
+
+def surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A generated speech key per corpus row, pinned once so every use sees the same key."""
+    corpus = _written_corpus(spark, tables_dir).select("row_id")
+    keyed = with_speech_keys(corpus, "speech_key", source_col=None)
+    return pin(keyed, work_dir(spark, "speech-keys")).select("row_id", "speech_key")
+
+
+def load_summary_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts a raw-profile load of the written corpus reports."""
+    return load.load_summary(_clean_written(spark, tables_dir), RAW)
+
+
+def corpus_reports_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twelve reports of the written corpus as if loaded under the raw profile."""
+    return reports.corpus_report_suite(accepted_rows(_clean_written(spark, tables_dir)))
+
+
+# Corpus steps of the proportional profile.
+
+def typed_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed corpus narrowed to row_id and the nine columns loads use."""
+    return conform_columns(_typed_corpus(spark, tables_dir))
+
+
+def score_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each typed speech's score total and how many scores are missing."""
+    corpus = _typed_corpus(spark, tables_dir)
+    return corpus.select("row_id", scores.score_total(EMOTIONS).alias("total"),
+                         scores.missing_score_count(EMOTIONS).alias("missing_scores"))
+
+
+def zero_total_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed speeches whose score total is exactly zero."""
+    return _clean_typed(spark, tables_dir).filter(F.col("total") == 0).select("row_id", "all_missing")
+
+
+def normalize_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each typed speech's scores as shares of their total."""
+    return _clean_typed(spark, tables_dir).select("row_id", *EMOTIONS)
+
+
+def scores_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored score rows of the proportional profile: one per input row, in single precision."""
+    clean = _clean_typed(spark, tables_dir)
+    return clean.select("row_id", *stored_scores(clean))
+
+
+def skipped_rows_proportional(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rows a proportional-profile load skips, with the reason."""
+    return rejected_rows(_clean_typed(spark, tables_dir)).withColumnRenamed("reject_reason", "reason")
+
+
+def load_summary_proportional(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts a proportional-profile load of the typed corpus reports."""
+    return load.load_summary(_clean_typed(spark, tables_dir), PROPORTIONAL)
+
+
+def corpus_reports_proportional(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twelve reports of the typed corpus as if loaded under the proportional profile."""
+    return reports.corpus_report_suite(accepted_rows(_clean_typed(spark, tables_dir)))
+
+
+def load_proportional(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the typed corpus into a new warehouse and return its speeches, read back."""
+    target = work_dir(spark, "warehouse-proportional")
+    result = load.load_proportional(spark, f"{tables_dir.rstrip('/')}/speeches_typed.parquet", target)
+    return load.loaded_speeches(result.tables(spark))
+
+
+# Estimates.
+
+def approx_top_speakers_by_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated ten most active speakers, in one bounded-memory pass."""
+    return sketches.approx_top_speakers(_wh(spark, tables_dir))
+
+
+def approx_distinct_speakers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct speakers per party and overall."""
+    return sketches.approx_distinct_speakers(_clean_written(spark, tables_dir))
