@@ -18,7 +18,8 @@ from oratio.operators import checks, dimensions, joins, sketches
 from oratio.operators.classify import accepted_rows, classify_typed, classify_written, rejected_rows, stored_scores
 from oratio.operators.conform import conform_columns
 from oratio.operators.keys import assign_dense_ids, pin, with_speech_keys
-from oratio.plans import load, reports
+from oratio.operators.ranking import top_k
+from oratio.plans import incremental, load, reports
 from oratio.schema import EMOTIONS, PROPORTIONAL, RAW
 from oratio.session import work_dir
 from oratio.sources.warehouse import read_exported_warehouse, read_table
@@ -314,3 +315,19 @@ def approx_top_speakers_by_count(spark: SparkSession, tables_dir: str) -> DataFr
 def approx_distinct_speakers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct speakers per party and overall."""
     return sketches.approx_distinct_speakers(_clean_written(spark, tables_dir))
+
+
+# Incremental refresh of the activity ranking.
+
+def incremental_report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten most active speakers after adding the corpus's accepted rows to the warehouse's counts.
+
+    Counts are stored per batch (the warehouse's own speeches form the first
+    batch), so refreshing after a batch reads only the small stored counts.
+    """
+    store = work_dir(spark, "speaker-counts")
+    incremental.record_batch_counts(reports.speech_counts_by_speaker(_wh(spark, tables_dir)), store, "warehouse")
+    accepted = accepted_rows(_clean_written(spark, tables_dir))
+    batch_counts = accepted.groupBy("speaker_name", "party_name").agg(F.count(F.lit(1)).alias("speech_count"))
+    incremental.record_batch_counts(batch_counts, store, "speeches_csv")
+    return top_k(incremental.stored_counts(spark, store), "speech_count")

@@ -1,0 +1,37 @@
+-- All twelve warehouse reports, ranked from 1 per report.
+WITH sp AS (
+  SELECT s.id, p.name AS speaker_name, pa.name AS party_name, n.id AS sp_scored, n.anger, n.disgust, n.fear, n.joy, n.sadness
+  FROM wh_speech s JOIN wh_politician p ON s.speaker = p.id LEFT JOIN wh_party pa ON p.party = pa.id
+  LEFT JOIN wh_nrc_encoding n ON s.nrc_encoding = n.id
+),
+groups AS (
+  SELECT speaker_name, party_name, COUNT(id) AS speech_count, COUNT(sp_scored) AS scored, AVG(CAST(anger AS DOUBLE)) AS average_anger, AVG(CAST(disgust AS DOUBLE)) AS average_disgust, AVG(CAST(fear AS DOUBLE)) AS average_fear, AVG(CAST(joy AS DOUBLE)) AS average_joy, AVG(CAST(sadness AS DOUBLE)) AS average_sadness
+  FROM sp GROUP BY speaker_name, party_name
+),
+scored_groups AS (SELECT * FROM groups WHERE scored > 0),
+ranked AS (
+  SELECT 'top_speakers_by_count' AS report, ROW_NUMBER() OVER (ORDER BY speech_count DESC, speaker_name ASC NULLS LAST, party_name ASC NULLS LAST) AS rank, speaker_name, party_name, CAST(speech_count AS DOUBLE) AS value FROM groups
+  UNION ALL
+  SELECT 'highest_anger', ROW_NUMBER() OVER (ORDER BY average_anger DESC NULLS FIRST, speaker_name ASC NULLS LAST, party_name ASC NULLS LAST), speaker_name, party_name, average_anger FROM scored_groups
+  UNION ALL
+  SELECT 'lowest_anger', ROW_NUMBER() OVER (ORDER BY average_anger ASC NULLS LAST, speaker_name ASC NULLS LAST, party_name ASC NULLS LAST), speaker_name, party_name, average_anger FROM scored_groups
+  UNION ALL
+  SELECT 'highest_disgust', ROW_NUMBER() OVER (ORDER BY average_disgust DESC NULLS FIRST, speaker_name ASC NULLS LAST, party_name ASC NULLS LAST), speaker_name, party_name, average_disgust FROM scored_groups
+  UNION ALL
+  SELECT 'lowest_disgust', ROW_NUMBER() OVER (ORDER BY average_disgust ASC NULLS LAST, speaker_name ASC NULLS LAST, party_name ASC NULLS LAST), speaker_name, party_name, average_disgust FROM scored_groups
+  UNION ALL
+  SELECT 'highest_fear', ROW_NUMBER() OVER (ORDER BY average_fear DESC NULLS FIRST, speaker_name ASC NULLS LAST, party_name ASC NULLS LAST), speaker_name, party_name, average_fear FROM scored_groups
+  UNION ALL
+  SELECT 'lowest_fear', ROW_NUMBER() OVER (ORDER BY average_fear ASC NULLS LAST, speaker_name ASC NULLS LAST, party_name ASC NULLS LAST), speaker_name, party_name, average_fear FROM scored_groups
+  UNION ALL
+  SELECT 'highest_joy', ROW_NUMBER() OVER (ORDER BY average_joy DESC NULLS FIRST, speaker_name ASC NULLS LAST, party_name ASC NULLS LAST), speaker_name, party_name, average_joy FROM scored_groups
+  UNION ALL
+  SELECT 'lowest_joy', ROW_NUMBER() OVER (ORDER BY average_joy ASC NULLS LAST, speaker_name ASC NULLS LAST, party_name ASC NULLS LAST), speaker_name, party_name, average_joy FROM scored_groups
+  UNION ALL
+  SELECT 'highest_sadness', ROW_NUMBER() OVER (ORDER BY average_sadness DESC NULLS FIRST, speaker_name ASC NULLS LAST, party_name ASC NULLS LAST), speaker_name, party_name, average_sadness FROM scored_groups
+  UNION ALL
+  SELECT 'lowest_sadness', ROW_NUMBER() OVER (ORDER BY average_sadness ASC NULLS LAST, speaker_name ASC NULLS LAST, party_name ASC NULLS LAST), speaker_name, party_name, average_sadness FROM scored_groups
+)
+SELECT 'total_speeches' AS report, 1 AS rank, CAST(NULL AS VARCHAR) AS speaker_name, CAST(NULL AS VARCHAR) AS party_name, CAST((SELECT COUNT(id) FROM wh_speech) AS DOUBLE) AS value
+UNION ALL
+SELECT report, rank, speaker_name, party_name, value FROM ranked WHERE rank <= 10
