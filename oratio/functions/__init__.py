@@ -10,6 +10,7 @@ from oratio.functions.dates import (
     date_step,
     parse_written_date,
     written_date_status,
+    written_day,
 )
 from oratio.functions.missing import is_missing, null_if_missing
 from oratio.functions.scores import (
@@ -17,6 +18,7 @@ from oratio.functions.scores import (
     parse_written_score,
     score_shares,
     score_total,
+    written_number,
     written_score_is_bad,
 )
 
@@ -26,11 +28,13 @@ __all__ = [
     "date_step",
     "parse_written_date",
     "written_date_status",
+    "written_day",
     "is_missing",
     "null_if_missing",
     "missing_score_count",
     "parse_written_score",
     "score_shares",
     "score_total",
+    "written_number",
     "written_score_is_bad",
 ]

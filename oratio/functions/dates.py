@@ -43,6 +43,11 @@ def _canonical_day(c: Column) -> Column:
     )
 
 
+def written_day(c: Column | str) -> Column:
+    """The day of a date written in one of the accepted shapes, else NULL (missing tokens included)."""
+    return _canonical_day(_col(c)).try_cast("date")
+
+
 def parse_written_date(c: Column | str) -> Column:
     """The calendar day of a written date; NULL when missing or malformed.
 

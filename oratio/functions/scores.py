@@ -14,10 +14,11 @@ from oratio.schema import EMOTIONS
 WRITTEN_NUMBER = r"^[ \t]*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?[ \t]*$"
 
 
-def _number_in_single_precision(c: Column) -> Column:
-    """The written number as double if it is finite in single precision, else NULL."""
+def written_number(c: Column | str) -> Column:
+    """A written decimal or exponent number as double, if finite in single precision; else NULL."""
+    c = _col(c)
     value = F.when(c.rlike(WRITTEN_NUMBER), F.trim(c).try_cast("double"))
-    return F.when(~F.isnan(value.cast("float")) & (F.abs(value.cast("float")) < F.lit(float("inf"))), value)
+    return F.when(F.abs(value.cast("float")) < F.lit(float("inf")), value)
 
 
 def parse_written_score(c: Column | str) -> Column:
@@ -27,13 +28,13 @@ def parse_written_score(c: Column | str) -> Column:
     that overflows single precision (it is stored as a REAL).
     """
     c = _col(c)
-    return F.when(is_missing(c), F.lit(0.0)).otherwise(_number_in_single_precision(c))
+    return F.when(is_missing(c), F.lit(0.0)).otherwise(written_number(c))
 
 
 def written_score_is_bad(c: Column | str) -> Column:
     """True when a written score is present but unreadable."""
     c = _col(c)
-    return ~is_missing(c) & _number_in_single_precision(c).isNull()
+    return ~is_missing(c) & written_number(c).isNull()
 
 
 def _present(c: Column) -> Column:

@@ -12,15 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oratio.functions.dates import calendar_day, parse_written_date, written_date_status
+from oratio.functions.dates import calendar_day, written_day
 from oratio.functions.missing import is_missing, null_if_missing
-from oratio.functions.scores import (
-    missing_score_count,
-    parse_written_score,
-    score_shares,
-    score_total,
-    written_score_is_bad,
-)
+from oratio.functions.scores import missing_score_count, score_shares, score_total, written_number
 from oratio.schema import CALENDAR_END, CALENDAR_START, DATE, EMOTIONS, PARTY, ROW_ID, SPEAKER, TEXT, Profile
 
 # Reasons a raw-profile load does not insert a row, in the order they are tested.
@@ -41,23 +35,40 @@ def classify_written(corpus: DataFrame) -> DataFrame:
     Missing tokens become NULL; the date is parsed; a missing score is 0.0 and
     an unreadable one NULL. A row is accepted when name, party and date are
     present, the date is valid and all five scores are readable.
+
+    The work happens in two projections: the first parses every value once
+    (the regular expressions and casts), the second only combines the
+    results. Spark keeps the two apart rather than repeating the parsing.
     """
-    bad_score = F.lit(False)
-    for e in EMOTIONS:
-        bad_score = bad_score | written_score_is_bad(F.col(e))
-    date_status = written_date_status(F.col(DATE))
-    missing_key = is_missing(F.col(SPEAKER)) | is_missing(F.col(PARTY)) | (date_status == "missing")
-    return corpus.select(
+    parsed = corpus.select(
         _row_id(corpus).alias("row_id"),
         null_if_missing(F.col(SPEAKER)).alias("speaker_name"),
         null_if_missing(F.col(PARTY)).alias("party_name"),
-        parse_written_date(F.col(DATE)).alias("speech_date"),
-        date_status.alias("date_status"),
+        is_missing(F.col(DATE)).alias("__date_missing"),
+        written_day(F.col(DATE)).alias("__day"),
         null_if_missing(F.col(TEXT)).alias("text"),
-        *[parse_written_score(F.col(e)).alias(e) for e in EMOTIONS],
+        *[is_missing(F.col(e)).alias(f"__{e}_missing") for e in EMOTIONS],
+        *[written_number(F.col(e)).alias(f"__{e}_value") for e in EMOTIONS],
+    )
+    date_missing = F.col("__date_missing")
+    date_status = (
+        F.when(date_missing, F.lit("missing")).when(F.col("__day").isNotNull(), F.lit("ok")).otherwise(F.lit("malformed"))
+    )
+    bad_score = F.lit(False)
+    for e in EMOTIONS:
+        bad_score = bad_score | (~F.col(f"__{e}_missing") & F.col(f"__{e}_value").isNull())
+    missing_key = F.col("speaker_name").isNull() | F.col("party_name").isNull() | date_missing
+    return parsed.select(
+        "row_id",
+        "speaker_name",
+        "party_name",
+        F.when(~date_missing, F.col("__day")).alias("speech_date"),
+        date_status.alias("date_status"),
+        "text",
+        *[F.when(F.col(f"__{e}_missing"), F.lit(0.0)).otherwise(F.col(f"__{e}_value")).alias(e) for e in EMOTIONS],
         bad_score.alias("has_bad_score"),
         F.when(missing_key, F.lit(MISSING_FIELD))
-        .when(date_status == "malformed", F.lit(BAD_DATE))
+        .when(~date_missing & F.col("__day").isNull(), F.lit(BAD_DATE))
         .when(bad_score, F.lit(BAD_SCORE))
         .alias("reject_reason"),
     )

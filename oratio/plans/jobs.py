@@ -250,7 +250,7 @@ def load_summary_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def corpus_reports_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twelve reports of the written corpus as if loaded under the raw profile."""
-    return reports.corpus_report_suite(accepted_rows(_clean_written(spark, tables_dir)))
+    return reports.corpus_report_suite(_clean_written(spark, tables_dir))
 
 
 # Corpus steps of the proportional profile.
@@ -295,7 +295,7 @@ def load_summary_proportional(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def corpus_reports_proportional(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twelve reports of the typed corpus as if loaded under the proportional profile."""
-    return reports.corpus_report_suite(accepted_rows(_clean_typed(spark, tables_dir)))
+    return reports.corpus_report_suite(_clean_typed(spark, tables_dir))
 
 
 def load_proportional(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,14 +10,14 @@ party is ranked once per party. Speeches join their politician (inner),
 the politician's party (left, so speakers without a known party stay with a
 NULL party name) and, for the means, their score row (inner).
 
-The ten ranking reports share one aggregation: the suite computes counts
-and all five means per speaker once and ranks that small result eleven
-times; Spark reuses the shuffle of the shared aggregation in every branch.
+The ranking reports share one aggregation: the suite computes counts and
+all five means per speaker once, in a single pass over the facts, and ranks
+that small per-speaker result eleven ways with one window.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oratio.operators.aggregates import (
@@ -28,7 +28,7 @@ from oratio.operators.aggregates import (
     speaker_means,
 )
 from oratio.operators.joins import speaker_speeches
-from oratio.operators.ranking import bottom_k, highest_first, lowest_first, numbered, top_k
+from oratio.operators.ranking import bottom_k, tie_break, top_k
 from oratio.schema import EMOTIONS, TOP_K
 
 REPORT_NAMES: tuple[str, ...] = ("total_speeches", "top_speakers_by_count") + tuple(
@@ -70,14 +70,45 @@ def rank_speakers(wh: dict[str, DataFrame], emotion: str, highest: bool, k: int
     return (top_k if highest else bottom_k)(means, measure, k)
 
 
-def _ranked(report: str, rows: DataFrame, measure: str, highest: bool, k: int) -> DataFrame:
-    order = highest_first(measure) if highest else lowest_first(measure)
-    limited = rows.orderBy(*order).limit(k)
-    return numbered(limited, order).select(
-        F.lit(report).alias("report"),
-        "rank",
-        *GROUP,
-        F.col(measure).cast("double").alias("value"),
+def _ranking_key(value, highest):
+    """Sort keys that order "highest" and "lowest" lists with one ascending window.
+
+    highest: NULL first, then NaN, then the largest number; lowest: the
+    smallest number first, then NaN, then NULL.
+    """
+    is_nan = F.isnan(value)
+    rank_class = F.when(highest, F.when(value.isNull(), 0).when(is_nan, 1).otherwise(2)).otherwise(
+        F.when(value.isNull(), 2).when(is_nan, 1).otherwise(0)
+    )
+    magnitude = F.when(value.isNull() | is_nan, F.lit(0.0)).when(highest, -value).otherwise(value)
+    return rank_class, magnitude
+
+
+def _ranking_entries(with_total: bool) -> list:
+    """One entry per ranking (and, with ``with_total``, the total) for each per-speaker row."""
+    entries = [F.struct(F.lit("top_speakers_by_count").alias("report"), F.lit(True).alias("highest"),
+                        F.col("speech_count").cast("double").alias("value"),
+                        (F.col("speech_count") > 0).alias("ranked"))]
+    for e in EMOTIONS:
+        for highest in (True, False):
+            entries.append(F.struct(F.lit(f"{'highest' if highest else 'lowest'}_{e}").alias("report"),
+                                    F.lit(highest).alias("highest"), F.col(f"average_{e}").alias("value"),
+                                    (F.col("scored_speeches") > 0).alias("ranked")))
+    return entries
+
+
+def _rank_entries(stacked: DataFrame, k: int) -> DataFrame:
+    """Number the entries of each report from 1 in its order and keep the first ``k``.
+
+    Spark keeps only the first ``k`` entries of each report per task before
+    the window's shuffle, so the shuffle carries at most k rows per report
+    and task.
+    """
+    rank_class, magnitude = _ranking_key(F.col("value"), F.col("highest"))
+    order = Window.partitionBy("report").orderBy(rank_class, magnitude, *tie_break())
+    ranked = stacked.filter(F.col("ranked")).withColumn("rank", F.row_number().over(order))
+    return ranked.filter(F.col("rank") <= k).select(
+        "report", F.col("rank").cast("int").alias("rank"), *GROUP, F.col("value").cast("double").alias("value")
     )
 
 
@@ -86,26 +117,19 @@ def report_suite_from(activity: DataFrame, total: DataFrame, k: int = TOP_K) ->
 
     ``activity`` has ``speech_count``, ``scored_speeches`` and the five
     ``average_<emotion>`` columns per speaker; ``total`` one row with
-    ``total_speeches``.
+    ``total_speeches``. The eleven rankings come from one pass: each speaker
+    row is stacked into one entry per ranking, and a single window numbers
+    the entries of each ranking.
     """
-    parts = [
-        total.select(
-            F.lit("total_speeches").alias("report"),
-            F.lit(1).alias("rank"),
-            F.lit(None).cast("string").alias("speaker_name"),
-            F.lit(None).cast("string").alias("party_name"),
-            F.col("total_speeches").cast("double").alias("value"),
-        ),
-        _ranked("top_speakers_by_count", activity.filter(F.col("speech_count") > 0), "speech_count", True, k),
-    ]
-    scored = activity.filter(F.col("scored_speeches") > 0)
-    for e in EMOTIONS:
-        parts.append(_ranked(f"highest_{e}", scored, f"average_{e}", True, k))
-        parts.append(_ranked(f"lowest_{e}", scored, f"average_{e}", False, k))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    stacked = activity.select(*GROUP, F.explode(F.array(*_ranking_entries(False))).alias("r")).select(*GROUP, "r.*")
+    totals = total.select(
+        F.lit("total_speeches").alias("report"),
+        F.lit(1).alias("rank"),
+        F.lit(None).cast("string").alias("speaker_name"),
+        F.lit(None).cast("string").alias("party_name"),
+        F.col("total_speeches").cast("double").alias("value"),
+    )
+    return totals.unionByName(_rank_entries(stacked, k))
 
 
 def warehouse_report_suite(wh: dict[str, DataFrame], k: int = TOP_K) -> DataFrame:
@@ -114,19 +138,26 @@ def warehouse_report_suite(wh: dict[str, DataFrame], k: int = TOP_K) -> DataFram
     return report_suite_from(activity, total_speeches(wh), k)
 
 
-def corpus_report_suite(accepted: DataFrame, k: int = TOP_K) -> DataFrame:
-    """The twelve reports straight from a load's accepted rows, without writing a warehouse.
+def corpus_report_suite(clean: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The twelve reports straight from a corpus's clean rows, without writing a warehouse.
 
-    Every accepted row has a speaker, a party and a score row, so one
-    aggregation per speaker gives all counts and means.
+    Only accepted rows (``reject_reason`` NULL) count; their scores count in
+    single precision, as a load would store them. One aggregation with two
+    grouping sets, per speaker and overall, yields every count, mean and the
+    total in a single scan of the corpus; conditional aggregates stand in for
+    a filter, so each row is classified once.
     """
-    activity = accepted.groupBy(*GROUP).agg(
-        F.count(F.lit(1)).alias("speech_count"),
-        F.count(F.lit(1)).alias("scored_speeches"),
-        *[F.avg(e).alias(f"average_{e}") for e in EMOTIONS],
-    )
-    total = accepted.agg(F.count(F.lit(1)).alias("total_speeches"))
-    return report_suite_from(activity, total, k)
+    ok = F.col("reject_reason").isNull()
+    grouped = clean.groupingSets([list(GROUP), []], *GROUP).agg(
+        F.grouping_id().alias("__set"),
+        F.count_if(ok).alias("speech_count"),
+        *[F.avg(F.when(ok, F.col(e).cast("float"))).alias(f"average_{e}") for e in EMOTIONS],
+    ).withColumn("scored_speeches", F.col("speech_count"))
+    total_entry = F.struct(F.lit("total_speeches").alias("report"), F.lit(True).alias("highest"),
+                           F.col("speech_count").cast("double").alias("value"), F.lit(True).alias("ranked"))
+    entries = F.when(F.col("__set") == 0, F.array(*_ranking_entries(False))).otherwise(F.array(total_entry))
+    stacked = grouped.select(*GROUP, F.explode(entries).alias("r")).select(*GROUP, "r.*")
+    return _rank_entries(stacked, k)
 
 
 __all__ = [
