@@ -83,8 +83,15 @@ def missing_columns_of(columns: Sequence[str], required: Sequence[str]) -> list[
 
 
 def well_formed(corpus: DataFrame) -> DataFrame:
-    """Rows whose line had the right number of fields, without the marker column."""
-    return corpus.filter(F.col(CORRUPT).isNull()).drop(CORRUPT)
+    """Rows whose line had the right number of fields, without the marker column.
+
+    Spark refuses a CSV scan whose only column is the marker (as when a caller
+    just counts rows), so the condition also reads the first data column; the
+    added term is always true.
+    """
+    first = next(c for c in corpus.columns if c != CORRUPT)
+    always = F.coalesce(F.length(F.col(first).cast("string")), F.lit(0)) >= 0
+    return corpus.filter(F.col(CORRUPT).isNull() & always).drop(CORRUPT)
 
 
 def malformed_lines(corpus: DataFrame) -> DataFrame:
