@@ -45,9 +45,9 @@ def politician_dim(clean: DataFrame, party: DataFrame) -> DataFrame:
     )
 
 
-def date_bounds(clean: DataFrame) -> DataFrame:
+def date_bounds(clean: DataFrame, lo: str = "speech_date", hi: str = "speech_date") -> DataFrame:
     """One row: the earliest and latest valid date of all rows (both NULL if none)."""
-    return clean.agg(F.min("speech_date").alias("min_date"), F.max("speech_date").alias("max_date"))
+    return clean.agg(F.min(lo).alias("min_date"), F.max(hi).alias("max_date"))
 
 
 def generate_calendar(bounds: DataFrame, lo: str = "lo", hi: str = "hi") -> DataFrame:
@@ -70,13 +70,15 @@ def _date_dim(calendar: DataFrame) -> DataFrame:
     )
 
 
-def date_dim_observed(clean: DataFrame, default_start: dt.date = CALENDAR_START,
-                      default_end: dt.date = CALENDAR_END) -> DataFrame:
+def date_dim_observed(clean: DataFrame, lo: str = "speech_date", hi: str = "speech_date",
+                      default_start: dt.date = CALENDAR_START, default_end: dt.date = CALENDAR_END) -> DataFrame:
     """A gap-free calendar from the earliest to the latest valid date; id 1 is the first day.
 
-    A corpus with no valid date gets the default range.
+    ``lo`` and ``hi`` name the columns holding each row's first and last day
+    (the same column for corpus rows). A corpus with no valid date gets the
+    default range.
     """
-    bounds = date_bounds(clean).select(
+    bounds = date_bounds(clean, lo, hi).select(
         F.coalesce(F.col("min_date"), F.lit(default_start)).alias("lo"),
         F.coalesce(F.col("max_date"), F.lit(default_end)).alias("hi"),
     )

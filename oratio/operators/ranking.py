@@ -8,7 +8,7 @@ those are merged, so no full sort happens.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oratio.schema import TOP_K
@@ -37,11 +37,3 @@ def top_k(rows: DataFrame, measure: str, k: int = TOP_K) -> DataFrame:
 def bottom_k(rows: DataFrame, measure: str, k: int = TOP_K) -> DataFrame:
     """The ``k`` rows with the smallest ``measure``."""
     return rows.orderBy(*lowest_first(measure)).limit(k)
-
-
-def numbered(limited: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
-    """Number the rows of an already limited result from 1 in ``order``.
-
-    The input holds at most k rows, so the unpartitioned window is tiny.
-    """
-    return limited.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))

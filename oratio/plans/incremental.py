@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from oratio.functions.dates import date_parts
 from oratio.operators.dimensions import max_id, politician_pairs
 from oratio.operators.joins import first_id_per_key, lookup_party
-from oratio.operators.keys import assign_dense_ids
+from oratio.operators.keys import assign_dense_ids, pin
 from oratio.plans.load import clean_corpus, loaded_speeches, score_rows, speech_rows
 from oratio.schema import RAW, Profile
+from oratio.session import work_dir
 from oratio.sources.warehouse import create_empty_warehouse, read_warehouse, table_path, write_table
 
 
@@ -129,7 +130,7 @@ def append_corpus(spark: SparkSession, corpus: DataFrame, warehouse_dir: str, ba
     """
     create_empty_warehouse(spark, warehouse_dir)
     manifest = _manifest(spark, warehouse_dir, batch, key_offset)
-    clean = clean_corpus(corpus, profile)
+    clean = pin(clean_corpus(corpus, profile), work_dir(spark, f"append-{batch}"))
     ids = append_clean(spark, clean, warehouse_dir, profile, manifest)
     wh = read_warehouse(spark, warehouse_dir)
     batch_speech = wh["speech"].join(ids, "id", "left_semi")

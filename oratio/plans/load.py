@@ -72,21 +72,31 @@ def clean_corpus(corpus: DataFrame, profile: Profile) -> DataFrame:
     return with_speech_keys(classify(conformed, profile), "speech_key", source_col="row_id")
 
 
-def load_summary(clean: DataFrame, profile: Profile) -> DataFrame:
-    """One row of load counts, from one pre-aggregation per speaker.
+def speaker_pairs(clean: DataFrame, profile: Profile) -> DataFrame:
+    """Per (speaker name, party name), NULLs included: rows, accepted rows, first and last valid day.
 
-    Rows are first counted per (speaker name, party name), which Spark does
-    map-side before any shuffle; the distinct parties and politicians and
-    the totals then come from that small result.
+    The aggregation is partial per task before its shuffle, so a speaker
+    holding a large share of the corpus costs one row per task. Its result
+    has one row per speaker and party, and is all that the party, politician
+    and calendar dimensions and the load summary need.
     """
     accepted = F.col("reject_reason").isNull()
-    per_group = clean.groupBy("speaker_name", "party_name").agg(
+    return clean.groupBy("speaker_name", "party_name").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(accepted).alias("inserted"),
         F.min("speech_date").alias("lo"),
         F.max("speech_date").alias("hi"),
         *([F.count_if(F.col("total") == 0).alias("zero_total")] if profile.proportional else []),
     )
+
+
+def load_summary(clean: DataFrame, profile: Profile) -> DataFrame:
+    """One row of load counts, from one pre-aggregation per speaker."""
+    return summary_from_pairs(speaker_pairs(clean, profile), profile)
+
+
+def summary_from_pairs(per_group: DataFrame, profile: Profile) -> DataFrame:
+    """One row of load counts from the per-speaker aggregate of :func:`speaker_pairs`."""
     both = F.col("speaker_name").isNotNull() & F.col("party_name").isNotNull()
     totals = per_group.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("input_rows"),
@@ -131,13 +141,18 @@ def score_rows(clean: DataFrame) -> DataFrame:
     return clean.select(F.col("speech_key").alias("id"), *stored_scores(clean))
 
 
-def write_load(spark: SparkSession, staged: DataFrame, profile: Profile, warehouse_dir: str) -> None:
-    """Write the five tables of a load and its rejects, parents before children."""
-    write_table(party_dim(staged), warehouse_dir, "party")
+def write_load(spark: SparkSession, staged: DataFrame, pairs: DataFrame, profile: Profile,
+               warehouse_dir: str) -> None:
+    """Write the five tables of a load and its rejects, parents before children.
+
+    ``pairs`` is the per-speaker aggregate of the staged rows; the three
+    dimensions are built from it rather than from the corpus.
+    """
+    write_table(party_dim(pairs), warehouse_dir, "party")
     party = spark.read.parquet(table_path(warehouse_dir, "party"))
-    write_table(politician_dim(staged, party), warehouse_dir, "politician")
+    write_table(politician_dim(pairs, party), warehouse_dir, "politician")
     politician = spark.read.parquet(table_path(warehouse_dir, "politician"))
-    calendar = date_dim_fixed(spark) if profile.fixed_calendar else date_dim_observed(staged)
+    calendar = date_dim_fixed(spark) if profile.fixed_calendar else date_dim_observed(pairs, "lo", "hi")
     write_table(calendar, warehouse_dir, "date_dim")
     date_dim = spark.read.parquet(table_path(warehouse_dir, "date_dim"))
 
@@ -164,14 +179,15 @@ def load_corpus(spark: SparkSession, corpus: DataFrame, warehouse_dir: str, prof
     scratch = work_dir(spark, f"load-{profile.name}")
     needs_pin = stage or ROW_ID not in corpus.columns
     staged = pin(clean, f"{scratch}/clean") if needs_pin else clean
-    summary = load_summary(staged, profile)
+    pairs = pin(speaker_pairs(staged, profile), f"{scratch}/pairs")
+    summary = summary_from_pairs(pairs, profile)
 
     if not verify:
-        write_load(spark, staged, profile, warehouse_dir)
+        write_load(spark, staged, pairs, profile, warehouse_dir)
         return LoadResult(warehouse_dir, summary, spark.read.parquet(table_path(warehouse_dir, "rejects")))
 
     candidate_dir = f"{scratch}/tables"
-    write_load(spark, staged, profile, candidate_dir)
+    write_load(spark, staged, pairs, profile, candidate_dir)
     report = integrity_report(read_warehouse(spark, candidate_dir))
     failed = report.filter(~F.col("passed")).select("check", "table_name", "column_names", "violations").collect()
     if failed:

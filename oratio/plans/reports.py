@@ -157,7 +157,14 @@ def corpus_report_suite(clean: DataFrame, k: int = TOP_K) -> DataFrame:
                            F.col("speech_count").cast("double").alias("value"), F.lit(True).alias("ranked"))
     entries = F.when(F.col("__set") == 0, F.array(*_ranking_entries(False))).otherwise(F.array(total_entry))
     stacked = grouped.select(*GROUP, F.explode(entries).alias("r")).select(*GROUP, "r.*")
-    return _rank_entries(stacked, k)
+    ranked = _rank_entries(stacked, k)
+    # An empty corpus has no grand-total group; report a total of 0 then.
+    zero = clean.sparkSession.range(1).select(
+        F.lit("total_speeches").alias("report"), F.lit(1).alias("rank"),
+        F.lit(None).cast("string").alias("speaker_name"), F.lit(None).cast("string").alias("party_name"),
+        F.lit(0.0).alias("value"),
+    )
+    return ranked.unionByName(zero.join(ranked.select("report"), "report", "left_anti"))
 
 
 __all__ = [

@@ -143,3 +143,11 @@ def test_rerun_gives_same_tables(spark, raw_load):
 def test_every_input_row_is_accounted_for(raw_load, proportional_load):
     for result, tables in (raw_load, proportional_load):
         assert tables["speech"].count() + result.rejects.count() == len(GOLDEN)
+
+
+def test_empty_corpus_reports_a_zero_total(spark):
+    from oratio.operators.classify import classify_written
+
+    empty = _written(spark).limit(0)
+    rows = reports.corpus_report_suite(classify_written(empty)).collect()
+    assert [(r.report, r.rank, r.value) for r in rows] == [("total_speeches", 1, 0.0)]
