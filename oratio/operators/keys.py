@@ -57,8 +57,8 @@ def assign_dense_ids(
 def with_speech_keys(corpus: DataFrame, key_col: str = "speech_key", source_col: str | None = "row_id") -> DataFrame:
     """Add a unique, non-NULL speech key per row.
 
-    With ``source_col`` present the key is that column (unique by contract of
-    the corpus). Otherwise a generated key is added; callers must write the
+    With ``source_col`` present the key is that column, which the corpus
+    guarantees to be unique. Otherwise a generated key is added; callers must write the
     result once (see :func:`pin`) before deriving two tables from it.
     """
     if source_col and source_col in corpus.columns:

@@ -101,6 +101,16 @@ def lowest_sadness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.rank_speakers(_wh(spark, tables_dir), "sadness", highest=False)
 
 
+def party_emotion_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five mean scores and the scored speech count of every party."""
+    return reports.party_emotion_means(_wh(spark, tables_dir))
+
+
+def monthly_emotion_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five mean scores and the scored speech count of every calendar month."""
+    return reports.monthly_emotion_means(_wh(spark, tables_dir))
+
+
 def warehouse_report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All twelve warehouse reports as one long result."""
     return reports.warehouse_report_suite(_wh(spark, tables_dir))

@@ -1,0 +1,12 @@
+-- Scored speech count and the five mean scores of every party name; speakers without a known party form the NULL group.
+SELECT pa.name AS party_name, COUNT(*) AS scored_speeches,
+       AVG(CAST(n.anger AS DOUBLE)) AS average_anger,
+       AVG(CAST(n.disgust AS DOUBLE)) AS average_disgust,
+       AVG(CAST(n.fear AS DOUBLE)) AS average_fear,
+       AVG(CAST(n.joy AS DOUBLE)) AS average_joy,
+       AVG(CAST(n.sadness AS DOUBLE)) AS average_sadness
+FROM wh_speech s
+JOIN wh_politician p ON s.speaker = p.id
+LEFT JOIN wh_party pa ON p.party = pa.id
+JOIN wh_nrc_encoding n ON s.nrc_encoding = n.id
+GROUP BY pa.name

@@ -63,6 +63,29 @@ def speaker_emotion_means(wh: dict[str, DataFrame]) -> DataFrame:
     return speaker_means(scored_speeches(wh))
 
 
+def party_emotion_means(wh: dict[str, DataFrame]) -> DataFrame:
+    """Per party name (NULL for speakers without a known party): scored speeches and the five means."""
+    rows = scored_speeches(wh)
+    return rows.groupBy("party_name").agg(
+        F.count(F.lit(1)).alias("scored_speeches"), *[F.avg(e).alias(f"average_{e}") for e in EMOTIONS]
+    )
+
+
+def monthly_emotion_means(wh: dict[str, DataFrame]) -> DataFrame:
+    """Per calendar month of the speech day: scored speeches and the five means.
+
+    Speeches join their day (inner, so undated speeches drop out) and their
+    score row (inner); the calendar side is bounded by the number of days.
+    """
+    s = wh["speech"].select("speech_date", "nrc_encoding")
+    d = wh["date_dim"].select(F.col("id").alias("__day_id"), "year", "month")
+    n = wh["nrc_encoding"].select(F.col("id").alias("__nrc_id"), *EMOTIONS)
+    rows = s.join(d, s["speech_date"] == d["__day_id"]).join(n, s["nrc_encoding"] == n["__nrc_id"])
+    return rows.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("scored_speeches"), *[F.avg(e).alias(f"average_{e}") for e in EMOTIONS]
+    )
+
+
 def rank_speakers(wh: dict[str, DataFrame], emotion: str, highest: bool, k: int = TOP_K) -> DataFrame:
     """The ``k`` speakers with the highest (or lowest) mean ``emotion``."""
     measure = f"average_{emotion}"
@@ -170,6 +193,8 @@ def corpus_report_suite(clean: DataFrame, k: int = TOP_K) -> DataFrame:
 __all__ = [
     "REPORT_NAMES",
     "corpus_report_suite",
+    "monthly_emotion_means",
+    "party_emotion_means",
     "rank_speakers",
     "report_suite_from",
     "scored_speeches",

@@ -12,6 +12,8 @@ REPORT_JOBS = [
     "top_speakers_by_count",
     "speech_counts_by_speaker",
     "speaker_emotion_means",
+    "party_emotion_means",
+    "monthly_emotion_means",
 ] + [f"{d}_{e}" for e in ("anger", "disgust", "fear", "joy", "sadness") for d in ("highest", "lowest")]
 
 
