@@ -38,17 +38,16 @@ def speaker_means(scored_rows: DataFrame, count_col: str = "scored_speeches") ->
     )
 
 
-def speaker_activity(speeches: DataFrame, nrc: DataFrame) -> DataFrame:
+def speaker_activity(scored: DataFrame) -> DataFrame:
     """Speech count, scored-speech count and the five means per speaker in one pass.
 
-    ``speeches`` carries ``speech_id``, ``nrc_encoding`` and the group names.
-    A left join to the score rows keeps unscored speeches for the count;
-    they add only NULLs, which the means skip, so the means equal those of an
-    inner join. Groups with no scored speech have ``scored_speeches`` 0.
+    ``scored`` is speeches left-joined to their score rows (``__nrc_id`` is
+    NULL for an unscored speech) with the group names. Unscored speeches
+    count as speeches but add only NULLs, which the means skip, so the means
+    equal those of an inner join. Groups with no scored speech have
+    ``scored_speeches`` 0.
     """
-    n = nrc.select(F.col("id").alias("__nrc_id"), *EMOTIONS)
-    joined = speeches.join(n, speeches["nrc_encoding"] == n["__nrc_id"], "left")
-    return joined.groupBy(*GROUP).agg(
+    return scored.groupBy(*GROUP).agg(
         F.count("speech_id").alias("speech_count"),
         F.count("__nrc_id").alias("scored_speeches"),
         *[F.avg(e).alias(f"average_{e}") for e in EMOTIONS],

@@ -72,17 +72,36 @@ def join_speech_scores(speech: DataFrame, nrc: DataFrame) -> DataFrame:
     return s.join(n, s["nrc_encoding"] == n["__nrc_id"], "inner").select("speech_id", "speaker_id", *EMOTIONS)
 
 
-def speaker_speeches(wh: dict[str, DataFrame]) -> DataFrame:
-    """Speeches with speaker name and party name: speech -> politician (inner) -> party (left).
-
-    Keeps ``speech_id`` and ``nrc_encoding`` for the score join.
-    """
-    s = wh["speech"].select(F.col("id").alias("speech_id"), "speaker", "nrc_encoding")
+def with_speaker_names(rows: DataFrame, wh: dict[str, DataFrame]) -> DataFrame:
+    """Attach speaker and party names to rows with a ``speaker`` id: politician (inner), party (left)."""
     p = wh["politician"].select(F.col("id").alias("__pol_id"), F.col("name").alias("speaker_name"),
                                 F.col("party").alias("__party"))
     pa = wh["party"].select(F.col("id").alias("__party_id"), F.col("name").alias("party_name"))
     return (
-        s.join(p, s["speaker"] == p["__pol_id"], "inner")
+        rows.join(p, rows["speaker"] == p["__pol_id"], "inner")
         .join(pa, F.col("__party") == pa["__party_id"], "left")
-        .select("speech_id", "nrc_encoding", "speaker_name", "party_name")
+        .drop("__pol_id", "__party", "__party_id", "speaker")
     )
+
+
+def speaker_speeches(wh: dict[str, DataFrame]) -> DataFrame:
+    """Speeches with speaker name and party name: speech -> politician (inner) -> party (left).
+
+    Keeps ``speech_id`` and ``nrc_encoding`` for the score join.
+    """
+    s = wh["speech"].select(F.col("id").alias("speech_id"), "speaker", "nrc_encoding")
+    return with_speaker_names(s, wh).select("speech_id", "nrc_encoding", "speaker_name", "party_name")
+
+
+def speeches_with_scores(wh: dict[str, DataFrame], how: str = "inner") -> DataFrame:
+    """Speeches joined to their score rows first, then to their speaker and party names.
+
+    Joining on the score id before anything else keeps the two fact tables'
+    co-location when they are bucketed on it; the name joins that follow are
+    against small, broadcast dimensions. With ``how="left"`` unscored
+    speeches stay, with NULL scores and ``__nrc_id``.
+    """
+    s = wh["speech"].select(F.col("id").alias("speech_id"), "speaker", "nrc_encoding")
+    n = wh["nrc_encoding"].select(F.col("id").alias("__nrc_id"), *EMOTIONS)
+    scored = s.join(n, s["nrc_encoding"] == n["__nrc_id"], how)
+    return with_speaker_names(scored, wh)

@@ -27,7 +27,7 @@ from oratio.operators.aggregates import (
     speaker_activity,
     speaker_means,
 )
-from oratio.operators.joins import speaker_speeches
+from oratio.operators.joins import speaker_speeches, speeches_with_scores
 from oratio.operators.ranking import bottom_k, tie_break, top_k
 from oratio.schema import EMOTIONS, TOP_K
 
@@ -53,9 +53,7 @@ def top_speakers_by_count(wh: dict[str, DataFrame], k: int = TOP_K) -> DataFrame
 
 def scored_speeches(wh: dict[str, DataFrame]) -> DataFrame:
     """Speeches with their speaker names and stored scores (inner join to the score rows)."""
-    rows = speaker_speeches(wh)
-    n = wh["nrc_encoding"].select(F.col("id").alias("__nrc_id"), *EMOTIONS)
-    return rows.join(n, rows["nrc_encoding"] == n["__nrc_id"], "inner").select(*GROUP, *EMOTIONS)
+    return speeches_with_scores(wh, "inner").select(*GROUP, *EMOTIONS)
 
 
 def speaker_emotion_means(wh: dict[str, DataFrame]) -> DataFrame:
@@ -157,7 +155,7 @@ def report_suite_from(activity: DataFrame, total: DataFrame, k: int = TOP_K) ->
 
 def warehouse_report_suite(wh: dict[str, DataFrame], k: int = TOP_K) -> DataFrame:
     """All twelve warehouse reports in one job, as (report, rank, speaker_name, party_name, value)."""
-    activity = speaker_activity(speaker_speeches(wh), wh["nrc_encoding"])
+    activity = speaker_activity(speeches_with_scores(wh, "left"))
     return report_suite_from(activity, total_speeches(wh), k)
 
 

@@ -23,11 +23,19 @@ def create_namespace(spark: SparkSession, namespace: str, location: str | None =
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(namespace)}{where}")
 
 
-def publish_to_catalog(tables: dict[str, DataFrame], namespace: str, location: str | None = None) -> None:
+# Bucketing that lets speeches meet their score rows without a shuffle: a
+# load keys each score row like its speech, so both sides hash alike.
+JOIN_BUCKETS = {"speech": "nrc_encoding", "nrc_encoding": "id"}
+
+
+def publish_to_catalog(tables: dict[str, DataFrame], namespace: str, location: str | None = None,
+                       buckets: int | None = None) -> None:
     """Replace the namespace's tables with ``tables``, parents before children.
 
     With ``location`` each table is stored under ``<location>/<table>``;
-    otherwise in the catalog's own warehouse folder.
+    otherwise in the catalog's own warehouse folder. With ``buckets`` the two
+    fact tables are bucketed on the score id, so the speech-to-scores join of
+    every report reads co-located buckets instead of shuffling both tables.
     """
     for name in WAREHOUSE_TABLES:
         if name not in tables:
@@ -36,6 +44,8 @@ def publish_to_catalog(tables: dict[str, DataFrame], namespace: str, location: s
         schema = WAREHOUSE_SCHEMAS[name]
         df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
         writer = df.write.mode("overwrite").format("parquet")
+        if buckets and name in JOIN_BUCKETS:
+            writer = writer.bucketBy(buckets, JOIN_BUCKETS[name]).sortBy(JOIN_BUCKETS[name])
         if location:
             writer = writer.option("path", f"{location.rstrip('/')}/{name}")
         writer.saveAsTable(f"{_quoted(namespace)}.{_quoted(name)}")
