@@ -26,7 +26,7 @@ from oratio.operators.dimensions import max_id, politician_pairs
 from oratio.operators.joins import first_id_per_key, lookup_party
 from oratio.operators.keys import assign_dense_ids, pin
 from oratio.plans.load import clean_corpus, loaded_speeches, score_rows, speech_rows
-from oratio.schema import RAW, Profile
+from oratio.schema import RAW, ROW_ID, Profile
 from oratio.session import work_dir
 from oratio.sources.warehouse import create_empty_warehouse, read_warehouse, table_path, write_table
 
@@ -126,8 +126,12 @@ def append_corpus(spark: SparkSession, corpus: DataFrame, warehouse_dir: str, ba
     """Append a corpus batch to the warehouse at ``warehouse_dir``; returns the batch's speeches.
 
     The result has the loaded columns plus ``is_new_speaker``: whether the
-    speech's politician row was added by this batch.
+    speech's politician row was added by this batch. The corpus must carry a
+    unique ``row_id``: speech keys derive from it, which is what lets a rerun
+    recognise the rows it already appended.
     """
+    if ROW_ID not in corpus.columns:
+        raise ValueError("appending needs a unique row_id column to key speeches across reruns")
     create_empty_warehouse(spark, warehouse_dir)
     manifest = _manifest(spark, warehouse_dir, batch, key_offset)
     clean = pin(clean_corpus(corpus, profile), work_dir(spark, f"append-{batch}"))

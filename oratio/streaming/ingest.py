@@ -6,6 +6,9 @@ Every micro-batch runs the incremental append
 score rows and speeches are keyed by ``row_id`` and anti-joined against what
 is stored, so a micro-batch replayed after a restart appends nothing twice.
 Rejected rows go to the warehouse's ``rejects`` table with their reason.
+
+Speech and score ids are the rows' ``row_id``, so one warehouse should be
+fed by one stream whose row ids never repeat.
 """
 
 from __future__ import annotations
