@@ -38,6 +38,28 @@ def lookup_speaker(rows: DataFrame, politician: DataFrame, name_col: str = "spea
     return rows.join(ids, cond, "left").drop("__speaker_name", "__party")
 
 
+def speaker_lookup(party: DataFrame, politician: DataFrame) -> DataFrame:
+    """(speaker name, party name) to politician id, built from the two small dimensions.
+
+    A party name resolves to its smallest party id, and a (name, party id)
+    pair to its smallest politician id, so the corpus needs one lookup join
+    instead of two.
+    """
+    parties = first_id_per_key(party, "name").select(F.col("name").alias("__lookup_party"),
+                                                      F.col("id").alias("__lookup_party_id"))
+    pols = first_id_per_key(politician, "name", "party")
+    return pols.join(parties, pols["party"] == parties["__lookup_party_id"]).select(
+        F.col("name").alias("__lookup_speaker"), "__lookup_party", F.col("id").alias("__lookup_speaker_id")
+    )
+
+
+def lookup_speaker_by_names(rows: DataFrame, lookup: DataFrame, id_col: str = "speaker_id") -> DataFrame:
+    """Attach the politician id of each row's (speaker name, party name); NULLs never match."""
+    cond = (rows["speaker_name"] == lookup["__lookup_speaker"]) & (rows["party_name"] == lookup["__lookup_party"])
+    return (rows.join(lookup, cond, "left").drop("__lookup_speaker", "__lookup_party")
+            .withColumnRenamed("__lookup_speaker_id", id_col))
+
+
 def lookup_date(rows: DataFrame, date_dim: DataFrame, date_col: str = "speech_date",
                 id_col: str = "date_id") -> DataFrame:
     """Attach the calendar id of each row's day (NULL when the calendar lacks it)."""

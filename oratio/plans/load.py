@@ -40,7 +40,7 @@ from oratio.operators.checks import integrity_report
 from oratio.operators.classify import classify, stored_scores
 from oratio.operators.conform import conform_columns
 from oratio.operators.dimensions import date_dim_fixed, date_dim_observed, party_dim, politician_dim
-from oratio.operators.joins import lookup_date, lookup_party, lookup_speaker
+from oratio.operators.joins import lookup_date, lookup_speaker_by_names, speaker_lookup
 from oratio.operators.keys import pin, with_speech_keys
 from oratio.schema import CALENDAR_END, CALENDAR_START, EMOTIONS, PROPORTIONAL, RAW, ROW_ID, Profile
 from oratio.session import work_dir
@@ -124,9 +124,7 @@ def summary_from_pairs(per_group: DataFrame, profile: Profile) -> DataFrame:
 
 def speech_rows(accepted: DataFrame, party: DataFrame, politician: DataFrame, date_dim: DataFrame) -> DataFrame:
     """Speech facts: the accepted rows with their politician and day ids."""
-    resolved = lookup_date(
-        lookup_speaker(lookup_party(accepted, party), politician), date_dim
-    )
+    resolved = lookup_date(lookup_speaker_by_names(accepted, speaker_lookup(party, politician)), date_dim)
     return resolved.select(
         F.col("speech_key").alias("id"),
         F.col("speaker_id").alias("speaker"),
