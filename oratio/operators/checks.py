@@ -8,9 +8,10 @@ so each declared constraint becomes a query:
 * NOT NULL: rows with a NULL in a required column (NaN is a value and passes);
 * foreign key: rows whose non-NULL reference matches no parent id.
 
-Every check reads only the key columns it needs. Reference checks against a
-small parent (parties, politicians, days) are broadcast anti-joins; against
-the score table they are sort-merge anti-joins.
+Every check reads only the key columns it needs. All unique keys are counted
+in one aggregation; each child table is read once for all its references,
+left-joined to the distinct ids of each parent (a broadcast for parties,
+politicians and days, a sort-merge join for the score table).
 """
 
 from __future__ import annotations
@@ -33,25 +34,44 @@ def _key_strings(columns: Sequence[str]):
     return F.array(*[F.col(c).cast("string") for c in columns])
 
 
-def duplicate_keys(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Key values, with no NULL part, held by more than one row, and how many rows hold them."""
-    keys = table.select(*columns).dropna()
-    return keys.groupBy(*columns).count().filter(F.col("count") > 1)
+def _by_table(targets):
+    grouped: dict = {}
+    for table, *rest in targets:
+        grouped.setdefault(table, []).append(rest[0] if len(rest) == 1 else tuple(rest))
+    return grouped
+
+
+def key_occurrences(wh: dict[str, DataFrame], prefix: str = "",
+                    targets: Sequence[tuple[str, tuple[str, ...]]] = PRIMARY_AND_UNIQUE_KEYS) -> DataFrame:
+    """How many rows hold each key value, for every key of every table, in one aggregation.
+
+    Each table is read once: every row yields one entry per key without a
+    NULL part (table_name, key_columns, key_value as text), and one
+    aggregation, partial before its shuffle, counts all entries together.
+    """
+    parts = []
+    for table, keys in _by_table(targets).items():
+        entries = [
+            F.when(
+                reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]),
+                F.struct(F.lit(",".join(cols)).alias("key_columns"), _key_strings(cols).alias("key_value")),
+            )
+            for cols in keys
+        ]
+        parts.append(
+            wh[table].select(F.lit(prefix + table).alias("table_name"),
+                             F.explode(F.filter(F.array(*entries), lambda x: x.isNotNull())).alias("k"))
+            .select("table_name", "k.key_columns", "k.key_value")
+        )
+    return _union(parts).groupBy("table_name", "key_columns", "key_value").agg(
+        F.count(F.lit(1)).alias("occurrences"))
 
 
 def check_unique(wh: dict[str, DataFrame], prefix: str = "",
                  targets: Sequence[tuple[str, tuple[str, ...]]] = PRIMARY_AND_UNIQUE_KEYS) -> DataFrame:
     """One row per duplicated key value: table_name, key_columns, key_value (as text) and occurrences."""
-    parts = [
-        duplicate_keys(wh[t], cols).select(
-            F.lit(prefix + t).alias("table_name"),
-            F.lit(",".join(cols)).alias("key_columns"),
-            _key_strings(cols).alias("key_value"),
-            F.col("count").cast("long").alias("occurrences"),
-        )
-        for t, cols in targets
-    ]
-    return _union(parts)
+    return key_occurrences(wh, prefix, targets).filter(F.col("occurrences") > 1).select(
+        "table_name", "key_columns", "key_value", F.col("occurrences").cast("long"))
 
 
 def check_not_null(wh: dict[str, DataFrame], prefix: str = "",
@@ -69,59 +89,82 @@ def check_not_null(wh: dict[str, DataFrame], prefix: str = "",
     return _union(parts)
 
 
-def dangling_references(child: DataFrame, column: str, parent: DataFrame) -> DataFrame:
-    """Child rows whose non-NULL ``column`` matches no parent id."""
-    ids = parent.select(F.col("id").alias("__parent_id")).filter(F.col("__parent_id").isNotNull())
-    refs = child.select(F.col("id").alias("child_id"), F.col(column).alias("missing_value"))
-    return refs.filter(F.col("missing_value").isNotNull()).join(
-        ids, F.col("missing_value") == F.col("__parent_id"), "left_anti"
-    )
+def reference_misses(wh: dict[str, DataFrame], prefix: str = "",
+                     targets: Sequence[tuple[str, str, str]] = FOREIGN_KEYS) -> DataFrame:
+    """Every child row and reference matching no parent id, all references of a child in one pass.
+
+    The child is read once and left-joined to the distinct ids of each
+    parent (broadcast for the small dimensions, a sort-merge join for the
+    score table); distinct parent ids keep a duplicated parent from
+    repeating child rows.
+    """
+    parts = []
+    for child, refs in _by_table(targets).items():
+        rows = wh[child].select(F.col("id").alias("child_id"), *[F.col(c) for c, _ in refs])
+        for column, parent in refs:
+            found = f"__found_{column}"
+            ids = wh[parent].select(F.col("id").alias(found)).filter(F.col(found).isNotNull()).distinct()
+            rows = rows.join(ids, rows[column] == ids[found], "left")
+        misses = [
+            F.when(F.col(c).isNotNull() & F.col(f"__found_{c}").isNull(),
+                   F.struct(F.lit(c).alias("child_column"), F.col(c).cast("long").alias("missing_value")))
+            for c, _ in refs
+        ]
+        parts.append(
+            rows.select(F.lit(prefix + child).alias("child_table"), "child_id",
+                        F.explode(F.filter(F.array(*misses), lambda x: x.isNotNull())).alias("m"))
+            .select("child_table", "m.child_column", F.col("child_id").cast("long"), "m.missing_value")
+        )
+    return _union(parts)
 
 
 def check_foreign_keys(wh: dict[str, DataFrame], prefix: str = "",
                        targets: Sequence[tuple[str, str, str]] = FOREIGN_KEYS) -> DataFrame:
     """One row per child row and reference pointing at no parent row."""
-    parts = [
-        dangling_references(wh[child], column, wh[parent]).select(
-            F.lit(prefix + child).alias("child_table"),
-            F.lit(column).alias("child_column"),
-            F.col("child_id").cast("long").alias("child_id"),
-            F.col("missing_value").cast("long").alias("missing_value"),
-        )
-        for child, column, parent in targets
-    ]
-    return _union(parts)
+    return reference_misses(wh, prefix, targets)
 
 
 def integrity_report(wh: dict[str, DataFrame], prefix: str = "") -> DataFrame:
-    """Violation counts of every declared constraint, one row per target, with ``passed``."""
-    parts = []
-    for t, cols in PRIMARY_AND_UNIQUE_KEYS:
-        parts.append(
-            duplicate_keys(wh[t], cols).agg(F.count(F.lit(1)).alias("violations")).select(
-                F.lit("unique").alias("check"), F.lit(prefix + t).alias("table_name"),
-                F.lit(",".join(cols)).alias("column_names"), "violations",
-            )
-        )
+    """Violation counts of every declared constraint, one row per target, with ``passed``.
+
+    Three passes in all: one aggregation for every unique key, one NOT NULL
+    count per table, and one reference pass per child table. Targets with no
+    violation are listed with 0.
+    """
+    spark = next(iter(wh.values())).sparkSession
+    targets = (
+        [("unique", prefix + t, ",".join(cols)) for t, cols in PRIMARY_AND_UNIQUE_KEYS]
+        + [("not_null", prefix + t, c) for t, cols in NOT_NULL_COLUMNS for c in cols]
+        + [("foreign_key", prefix + child, column) for child, column, _ in FOREIGN_KEYS]
+    )
+    listed = spark.createDataFrame(targets, "check string, table_name string, column_names string")
+    unique = (
+        key_occurrences(wh, prefix).filter(F.col("occurrences") > 1)
+        .groupBy("table_name", F.col("key_columns").alias("column_names")).agg(F.count(F.lit(1)).alias("violations"))
+        .withColumn("check", F.lit("unique"))
+    )
+    nulls = []
     for t, cols in NOT_NULL_COLUMNS:
         counts = wh[t].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
         pairs = ", ".join(f"'{c}', `{c}`" for c in cols)
-        parts.append(
-            counts.selectExpr(f"stack({len(cols)}, {pairs}) as (column_names, violations)").select(
-                F.lit("not_null").alias("check"), F.lit(prefix + t).alias("table_name"),
-                "column_names", "violations",
-            )
+        nulls.append(
+            counts.selectExpr(f"stack({len(cols)}, {pairs}) as (column_names, violations)")
+            .select(F.lit("not_null").alias("check"), F.lit(prefix + t).alias("table_name"), "column_names",
+                    "violations")
         )
-    for child, column, parent in FOREIGN_KEYS:
-        parts.append(
-            dangling_references(wh[child], column, wh[parent]).agg(F.count(F.lit(1)).alias("violations")).select(
-                F.lit("foreign_key").alias("check"), F.lit(prefix + child).alias("table_name"),
-                F.lit(column).alias("column_names"), "violations",
-            )
-        )
-    return _union(parts).select(
-        "check", "table_name", "column_names", F.col("violations").cast("long").alias("violations"),
-        (F.col("violations") == 0).alias("passed"),
+    references = (
+        reference_misses(wh, prefix)
+        .groupBy(F.col("child_table").alias("table_name"), F.col("child_column").alias("column_names"))
+        .agg(F.count(F.lit(1)).alias("violations"))
+        .withColumn("check", F.lit("foreign_key"))
+    )
+    found = _union([unique.select("check", "table_name", "column_names", "violations"), *nulls,
+                    references.select("check", "table_name", "column_names", "violations")])
+    return (
+        listed.join(found, ["check", "table_name", "column_names"], "left")
+        .select("check", "table_name", "column_names",
+                F.coalesce(F.col("violations"), F.lit(0)).cast("long").alias("violations"),
+                (F.coalesce(F.col("violations"), F.lit(0)) == 0).alias("passed"))
     )
 
 
