@@ -151,3 +151,23 @@ def test_empty_corpus_reports_a_zero_total(spark):
     empty = _written(spark).limit(0)
     rows = reports.corpus_report_suite(classify_written(empty)).collect()
     assert [(r.report, r.rank, r.value) for r in rows] == [("total_speeches", 1, 0.0)]
+
+
+def test_verified_load_publishes_nothing_when_a_check_fails(spark):
+    import os
+
+    # Made-up rows: row 13 repeats row_id 1, so two speeches would share an id.
+    broken = _written(spark).unionByName(_written(spark).filter(F.col("row_id") == 1))
+    target = work_dir(spark, "golden-broken")
+    with pytest.raises(load.IntegrityError) as err:
+        load.load_corpus(spark, broken, target, RAW, verify=True)
+    assert "speech" in str(err.value)
+    local = target[len("file:"):] if target.startswith("file:") else target
+    assert not os.path.exists(local)
+
+
+def test_verified_load_publishes_clean_tables(spark):
+    target = work_dir(spark, "golden-verified")
+    result = load.load_corpus(spark, _written(spark), target, RAW, verify=True)
+    assert all(r.passed for r in result.integrity.collect())
+    assert result.tables(spark)["speech"].count() == 9
