@@ -10,6 +10,7 @@ logarithmic time.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -25,34 +26,59 @@ GROUP_CHARS = 16_000_000
 #: Ends every document.
 END_ID = 1
 #: Words whose ids a worker remembers before it starts anew.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
+#: Marks that can follow a word; an apostrophe may belong to what comes after it.
+MARKS = ".,;:!?*#$%&|<>()[]{}\"-_/+="
 VOCABULARY = "word_bpe_49k.json"
 
 
 class WordIds(dict):
     """Little-endian 32-bit token ids of words, made by the tokenizer when a word is first seen.
 
-    The vocabulary's rules never join characters across a blank, so the ids of a text are those
-    of its words, one after the other. Prose repeats its words, which makes this several times
-    faster than tokenizing whole texts.
+    The vocabulary's rules never join characters across a blank, nor letters with what follows
+    them, so the ids of a text are those of its words and of the marks behind them, one after the
+    other. Words are first remembered in lower case and without marks. Prose repeats its words, which makes this
+    several times faster than tokenizing whole texts.
     """
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.tokenizer.encode_special_tokens = True  # such strings in a text are ordinary text
+        self.model = self.tokenizer.model
+        self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def __missing__(self, word: str) -> bytes:
+        letters = word.rstrip(MARKS)
+        if len(letters) > 60 or not letters.isalpha() or max(letters) > "\xff":
+            ids = _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+            if len(word) < 8:
+                self._keep(word, ids)
+            return ids
+        lower = letters.lower()
+        if (ids := self.get(lower)) is None:
+            spelled = lower if lower.isascii() else self.as_bytes.pre_tokenize_str(lower)[0][0]
+            self._keep(lower, ids := _packed([t.id for t in self.model.tokenize(spelled)]))
+            return ids + self[word[len(letters) :]] if len(word) > len(letters) else ids
+        if len(word) > len(letters):
+            ids += self[word[len(letters) :]]
+        self._keep(word, ids)  # seen before in another form, so it is likely to return in this one
+        return ids
+
+    def _keep(self, word: str, ids: bytes) -> None:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        self[word] = ids
 
     def ids(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in self]
-        if len(self) + len(new) > CACHED_WORDS:
-            self.clear()
-            new = list(set(words))
-        for word, made in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self[word] = b"".join(i.to_bytes(4, "little") for i in made.ids)
-        return b"".join(map(self.__getitem__, words))
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+
+
+def _packed(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
 
 
 word_ids = cache(WordIds)
