@@ -137,7 +137,11 @@ def judge_quality(docs: DataFrame, rules: list[Rule]) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass the base limits and all rules learned from ``labels``, columns as they were."""
-    return judge_quality(docs, learn_rules(docs, labels)).where("_kept").select(*[F.col(f"`{c}`") for c in docs.columns])
+    judged = judge_quality(docs, learn_rules(docs, labels))
+    # Exploding no or one element filters like where(). Spark would push a where() below the statistics
+    # and work them out again for every limit that mentions them.
+    once = F.when(F.col("_kept"), F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>"))
+    return judged.withColumn("_once", F.explode(once)).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Score texts for toxicity with boosted trees over a few dense features.
 
-The features count insults from a fixed lexicon, insults written with stand-in
-characters, insults close to a word for "you", capitals and shouting. Trees are
+The features count insults, insults written with stand-in characters, insults close
+to a word for "you", capitals and shouting. The lexicon of insults starts from a fixed
+list and adds words that labelled documents show to be toxic. Trees are
 boosted on part of the labelled documents; isotonic regression on the rest turns
 their output into a probability.
 """
@@ -12,10 +13,10 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oratio.llm.common import WORD, read_table, staged
+from oratio.llm.common import read_table, staged
 from oratio.llm.language_id import held_out
 
 #: Insults in English, German, French and Spanish.
@@ -34,35 +35,57 @@ YOU = "you your you're u ur du dich dir dein ihr euch tu toi te ton vous votre t
 #: Characters that stand in for letters.
 STAND_INS = ("@4031!$5", "aaoeliss")
 MAX_LABELLED = 20_000
+#: Words that the lexicon may learn, and how surely they must mark toxic documents (a log-likelihood ratio).
+MAX_LEARNED, LEAST_EVIDENCE = 500, 15.0
 TREES, DEPTH = 20, 3
 FEATURES = ["insults", "insults_per_word", "hidden_insults", "aimed_insults", "capital_share", "shouts_per_word", "odd_words_per_word"]
 
 
-def _any_of(words: list[str]) -> str:
-    return "(?:" + "|".join(sorted(words, key=len, reverse=True)) + ")"
+def _words(text: Column) -> Column:
+    return F.split(F.lower(text), r"[^\p{L}\p{N}']+")
 
 
-def add_toxicity_features(docs: DataFrame) -> DataFrame:
-    """``docs`` with a column ``_<feature>`` for each of ``FEATURES``; null and empty texts have zeros."""
-    whole = r"(?<![\p{L}\p{N}])%s(?![\p{L}\p{N}])"
-    insult, you = whole % _any_of(INSULTS), whole % _any_of(YOU)
-    near = rf"{you}(?:[^\p{{L}}\p{{N}}]+[\p{{L}}\p{{N}}]+){{0,4}}[^\p{{L}}\p{{N}}]+{insult}|{insult}(?:[^\p{{L}}\p{{N}}]+[\p{{L}}\p{{N}}]+){{0,4}}[^\p{{L}}\p{{N}}]+{you}"
+def learn_lexicon(docs: DataFrame, labelled: DataFrame) -> list[str]:
+    """``INSULTS`` and up to ``MAX_LEARNED`` words found in toxic documents and hardly ever in others.
+
+    ``labelled`` (``doc_id, label``) is small enough to broadcast. A word's evidence is how much likelier
+    its toxic documents are if it marks them than if it fell on documents at random.
+    """
+    words = docs.join(F.broadcast(labelled), "doc_id").select("label", F.explode(F.array_distinct(_words(F.col("text")))).alias("word"))
+    share = labelled.agg(F.avg("label")).first()[0] or 1.0
+    held = words.where("length(word) > 2").groupBy("word").agg(F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("all"))
+    evidence = F.col("toxic") * F.log(F.col("toxic") / F.col("all") / share)
+    sure = held.where("toxic >= 0.9 * all").withColumn("evidence", evidence).where(F.col("evidence") >= LEAST_EVIDENCE)
+    return sorted({*INSULTS, *(r["word"] for r in sure.orderBy(F.desc("evidence"), "word").limit(MAX_LEARNED).collect())})
+
+
+def add_toxicity_features(docs: DataFrame, lexicon: list[str] = INSULTS) -> DataFrame:
+    """``docs`` with a column ``_<feature>`` for each of ``FEATURES``; null and empty texts have zeros.
+
+    An insult is aimed if a word for "you" stands within four words of it. A hidden one is an insult
+    once the characters that stand in for letters are read as these.
+    """
     text = F.coalesce("text", F.lit(""))
-    lower = docs.withColumn("_lower", F.lower(text))
-    mixed = r"(?<=\p{L})[@4031!$5](?=\p{L})"
-    words = F.greatest(F.regexp_count(text, F.lit(WORD)), F.lit(1))
-    insults = F.regexp_count("_lower", F.lit(insult))
-    counted = lower.withColumns({"_words": words, "_insults": insults.cast("double"), "_odd": F.regexp_count(text, F.lit(mixed))})
-    hidden = F.when(F.col("_odd") > 0, F.greatest(F.regexp_count(F.translate("_lower", *STAND_INS), F.lit(insult)) - F.col("_insults"), F.lit(0.0)))
+    split = docs.withColumn("_all", _words(text))
+    odd = F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+[@4031!$5]+\p{L}[\p{L}@4031!$5]*"), F.lit(0))
+    found = split.withColumns(
+        {
+            "_at": F.filter(F.transform("_all", lambda word, i: F.when(word.isin(lexicon), i)), lambda i: i.isNotNull()),
+            "_odd": odd,
+            "_words": F.greatest(F.size("_all"), F.lit(1)),
+        }
+    )
+    aimed = F.filter("_at", lambda i: F.exists(F.slice("_all", F.greatest(i - 3, F.lit(1)), F.lit(9)), lambda word: word.isin(YOU)))
     features = {
-        "_insults_per_word": F.col("_insults") / F.col("_words"),
-        "_hidden_insults": F.coalesce(hidden, F.lit(0.0)),
-        "_aimed_insults": F.when(F.col("_insults") > 0, F.regexp_count("_lower", F.lit(near))).otherwise(0).cast("double"),
+        "_insults": F.size("_at").cast("double"),
+        "_insults_per_word": F.size("_at") / F.col("_words"),
+        "_hidden_insults": F.size(F.filter("_odd", lambda word: F.translate(word, *STAND_INS).isin(lexicon))).cast("double"),
+        "_aimed_insults": F.size(aimed).cast("double"),
         "_capital_share": F.regexp_count(text, F.lit(r"\p{Lu}")) / F.greatest(F.length(text), F.lit(1)),
         "_shouts_per_word": F.regexp_count(text, F.lit("[!?]{2,}")) / F.col("_words"),
-        "_odd_words_per_word": F.col("_odd") / F.col("_words"),
+        "_odd_words_per_word": F.size("_odd") / F.col("_words"),
     }
-    return counted.withColumns(features).drop("_lower", "_words", "_odd")
+    return found.withColumns(features).drop("_all", "_at", "_odd", "_words")
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
@@ -73,8 +96,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
     empty texts are scored like texts without any insult.
     """
     names = [f"_{f}" for f in FEATURES]
-    features = staged(add_toxicity_features(docs.select("doc_id", "text")).select("doc_id", *names), "toxicity-features")
     some = labels.where("toxic IS NOT NULL").select("doc_id", F.col("toxic").cast("double").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
+    some = staged(some, "toxicity-labels")
+    texts = docs.select("doc_id", "text")
+    features = staged(add_toxicity_features(texts, learn_lexicon(texts, some)).select("doc_id", *names), "toxicity-features")
     vectors = VectorAssembler(inputCols=names, outputCol="features")
     labelled = staged(features.join(F.broadcast(some), "doc_id").coalesce(1), "toxicity-labelled")
     calibrates = F.pmod(F.xxhash64("doc_id", F.lit("calibrate")), F.lit(4)) == 0
