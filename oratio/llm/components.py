@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from oratio.llm.common import staged
 
+#: Edges that one task flattens without a shuffle; more of them are spread over the cluster.
+ONE_TASK_EDGES = 500_000
+
 
 def _neighbours_to_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
     """Hang each node's neighbours, all or only the smaller ones, under the smallest of them or the node itself."""
@@ -28,11 +31,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = staged(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
     nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    links, mark = edges.where("a > b"), None
+    links, mark, rows = edges.where("a > b"), None, edges.count()
     while True:
+        links = links.coalesce(1) if rows <= ONE_TASK_EDGES else links
         links = staged(_neighbours_to_smallest(_neighbours_to_smallest(links, True), False), "stars")
         found = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
         if found == mark or not found[0]:
             break
-        mark = found
+        mark, rows = found, found[0]
     return nodes.join(links, F.col("node") == F.col("a"), "left").select("node", F.coalesce("b", "node").alias("component"))
