@@ -21,9 +21,9 @@ from oratio.functions.missing import _col, is_missing
 
 # Written date shapes: ISO day with optional time and offset, day.month.year,
 # month/day/year.
-ISO_DAY = r"^(\d{4})-(\d{2})-(\d{2})([ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$"
-DOTTED_DAY = r"^(\d{2})\.(\d{2})\.(\d{4})$"
-SLASHED_DAY = r"^(\d{2})/(\d{2})/(\d{4})$"
+ISO_DAY = r"^(\d{4})-(\d{2})-(\d{2})([ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?)?\z"
+DOTTED_DAY = r"^(\d{2})\.(\d{2})\.(\d{4})\z"
+SLASHED_DAY = r"^(\d{2})/(\d{2})/(\d{4})\z"
 
 
 def _canonical_day(c: Column) -> Column:

@@ -11,7 +11,7 @@ from oratio.functions.missing import _col, is_missing
 from oratio.schema import EMOTIONS
 
 # A written score: a decimal or exponent number, blanks allowed around it.
-WRITTEN_NUMBER = r"^[ \t]*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?[ \t]*$"
+WRITTEN_NUMBER = r"^[ \t]*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?[ \t]*\z"
 
 
 def written_number(c: Column | str) -> Column:

@@ -104,7 +104,9 @@ def reference_misses(wh: dict[str, DataFrame], prefix: str = "",
         for column, parent in refs:
             found = f"__found_{column}"
             ids = wh[parent].select(F.col("id").alias(found)).filter(F.col(found).isNotNull()).distinct()
-            rows = rows.join(ids, rows[column] == ids[found], "left")
+            # NULL references pass anyway; a value of their own for each row keeps them from meeting in one task.
+            key = F.coalesce(rows[column].cast("long"), -1 - F.abs(F.xxhash64("child_id")))
+            rows = rows.join(ids, key == ids[found].cast("long"), "left")
         misses = [
             F.when(F.col(c).isNotNull() & F.col(f"__found_{c}").isNull(),
                    F.struct(F.lit(c).alias("child_column"), F.col(c).cast("long").alias("missing_value")))

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from oratio.functions.dates import calendar_day, written_day
 from oratio.functions.missing import is_missing, null_if_missing
 from oratio.functions.scores import missing_score_count, score_shares, score_total, written_number
-from oratio.schema import CALENDAR_END, CALENDAR_START, DATE, EMOTIONS, PARTY, ROW_ID, SPEAKER, TEXT, Profile
+from oratio.schema import CALENDAR_END, CALENDAR_START, CORRUPT, DATE, EMOTIONS, PARTY, ROW_ID, SPEAKER, TEXT, Profile
 
 # Reasons a raw-profile load does not insert a row, in the order they are tested.
+MALFORMED_LINE = "malformed_line"
 MISSING_FIELD = "missing_field"
 BAD_DATE = "bad_date"
 BAD_SCORE = "bad_score"
@@ -39,9 +40,16 @@ def classify_written(corpus: DataFrame) -> DataFrame:
     The work happens in two projections: the first parses every value once
     (the regular expressions and casts), the second only combines the
     results. Spark keeps the two apart rather than repeating the parsing.
+
+    A line with too many or too few fields, which the CSV reader marks, is
+    rejected and none of its values count, since they may stand in the wrong column.
     """
+    broken = F.col(CORRUPT).isNotNull() if CORRUPT in corpus.columns else F.lit(False)
+    if CORRUPT in corpus.columns:
+        corpus = corpus.select(CORRUPT, *[c if c == ROW_ID else F.when(~broken, F.col(c)).alias(c) for c in corpus.columns if c != CORRUPT])
     parsed = corpus.select(
         _row_id(corpus).alias("row_id"),
+        broken.alias("__broken"),
         null_if_missing(F.col(SPEAKER)).alias("speaker_name"),
         null_if_missing(F.col(PARTY)).alias("party_name"),
         is_missing(F.col(DATE)).alias("__date_missing"),
@@ -67,7 +75,8 @@ def classify_written(corpus: DataFrame) -> DataFrame:
         "text",
         *[F.when(F.col(f"__{e}_missing"), F.lit(0.0)).otherwise(F.col(f"__{e}_value")).alias(e) for e in EMOTIONS],
         bad_score.alias("has_bad_score"),
-        F.when(missing_key, F.lit(MISSING_FIELD))
+        F.when(F.col("__broken"), F.lit(MALFORMED_LINE))
+        .when(missing_key, F.lit(MISSING_FIELD))
         .when(~date_missing & F.col("__day").isNull(), F.lit(BAD_DATE))
         .when(bad_score, F.lit(BAD_SCORE))
         .alias("reject_reason"),

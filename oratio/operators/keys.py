@@ -19,6 +19,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Tasks among which the keys of one dimension are numbered; another count gives other ids.
+ID_BUCKETS = 200
+
 _BUCKET = "__id_bucket"
 _OFFSET = "__id_offset"
 
@@ -28,18 +31,17 @@ def assign_dense_ids(
     keys: Sequence[str],
     id_col: str = "id",
     start: int | Column = 1,
-    buckets: int | None = None,
+    buckets: int = ID_BUCKETS,
 ) -> DataFrame:
     """Number the rows of ``df`` from ``start``, consecutively, ordered within hash buckets.
 
     ``df`` must hold each key once (a distinct dimension). ``start`` may be a
-    literal or a column expression such as ``max(existing id) + 1``.
+    literal or a column expression such as ``max(existing id) + 1``. Ids depend on
+    ``buckets`` and on no session setting.
     """
-    spark = df.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    keyed = df.withColumn(_BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n)))
+    keyed = df.withColumn(_BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)))
     sizes = keyed.groupBy(_BUCKET).count()
-    # At most n rows: the running total needs no partitioning.
+    # At most one row per bucket: the running total needs no partitioning.
     offsets = sizes.select(
         _BUCKET,
         (F.sum("count").over(Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, 0)) - F.col("count"))

@@ -18,11 +18,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oratio.functions.dates import date_parts
-from oratio.operators.dimensions import max_id, politician_pairs
+from oratio.operators.dimensions import date_dim_fixed, max_id, politician_pairs
 from oratio.operators.joins import first_id_per_key, lookup_party
 from oratio.operators.keys import assign_dense_ids, pin
 from oratio.plans.load import clean_corpus, loaded_speeches, score_rows, speech_rows
@@ -45,10 +46,14 @@ def _manifest(spark: SparkSession, warehouse_dir: str, batch: str, key_offset: i
     try:
         row = spark.read.parquet(path).first()
         return BatchManifest(batch, int(row["key_offset"]), int(row["politicians_before"]))
-    except Exception:
-        pass
+    except AnalysisException as err:  # only a missing manifest means a new batch
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
     wh = read_warehouse(spark, warehouse_dir)
-    offset = key_offset if key_offset is not None else max(max_id(wh["speech"]), max_id(wh["nrc_encoding"]))
+    if key_offset is None:
+        taken = max(max_id(wh["speech"]), max_id(wh["nrc_encoding"]))
+        key_offset = 0 if wh["nrc_encoding"].isEmpty() else taken + 1  # a row_id may be 0
+    offset = key_offset
     manifest = BatchManifest(batch, offset, max_id(wh["politician"]))
     spark.createDataFrame(
         [(manifest.key_offset, manifest.politicians_before)], "key_offset long, politicians_before long"
@@ -133,6 +138,8 @@ def append_corpus(spark: SparkSession, corpus: DataFrame, warehouse_dir: str, ba
     if ROW_ID not in corpus.columns:
         raise ValueError("appending needs a unique row_id column to key speeches across reruns")
     create_empty_warehouse(spark, warehouse_dir)
+    if profile.fixed_calendar and read_warehouse(spark, warehouse_dir)["date_dim"].isEmpty():
+        write_table(date_dim_fixed(spark), warehouse_dir, "date_dim")
     manifest = _manifest(spark, warehouse_dir, batch, key_offset)
     clean = pin(clean_corpus(corpus, profile), work_dir(spark, f"append-{batch}"))
     ids = append_clean(spark, clean, warehouse_dir, profile, manifest)
@@ -153,14 +160,12 @@ def append_corpus(spark: SparkSession, corpus: DataFrame, warehouse_dir: str, ba
 def record_batch_counts(counts: DataFrame, store_dir: str, batch: str) -> None:
     """Store one batch's per-speaker counts under its own partition.
 
-    Writing replaces only that batch's partition, so recording a batch again
+    Writing replaces only that batch's partition, also by an empty one, so recording a batch again
     replaces its counts instead of adding them twice.
     """
     (
         counts.select("speaker_name", "party_name", F.col("speech_count").cast("long"))
-        .withColumn("batch", F.lit(batch))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch").parquet(store_dir)
+        .write.mode("overwrite").parquet(f"{store_dir}/batch={batch}")
     )
 
 

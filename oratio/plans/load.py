@@ -42,9 +42,9 @@ from oratio.operators.conform import conform_columns
 from oratio.operators.dimensions import date_dim_fixed, date_dim_observed, party_dim, politician_dim
 from oratio.operators.joins import lookup_date, lookup_speaker_by_names, speaker_lookup
 from oratio.operators.keys import pin, with_speech_keys
-from oratio.schema import CALENDAR_END, CALENDAR_START, EMOTIONS, PROPORTIONAL, RAW, ROW_ID, Profile
+from oratio.schema import CALENDAR_END, CALENDAR_START, CORRUPT, EMOTIONS, PROPORTIONAL, RAW, ROW_ID, Profile
 from oratio.session import work_dir
-from oratio.sources.csv import read_csv_corpus, well_formed
+from oratio.sources.csv import read_csv_corpus
 from oratio.sources.typed import read_typed_corpus
 from oratio.sources.warehouse import read_warehouse, table_path, write_table
 
@@ -67,8 +67,14 @@ class LoadResult:
 
 
 def clean_corpus(corpus: DataFrame, profile: Profile) -> DataFrame:
-    """Conformed, classified rows with a ``speech_key`` per row."""
-    conformed = conform_columns(corpus)
+    """Conformed, classified rows with a ``speech_key`` per row.
+
+    A corpus without ``row_id`` gets generated ones; the caller must pin the result
+    before it derives two tables from it.
+    """
+    if ROW_ID not in corpus.columns:
+        corpus = corpus.withColumn(ROW_ID, F.monotonically_increasing_id() + 1)
+    conformed = conform_columns(corpus, keep=(ROW_ID, CORRUPT))
     return with_speech_keys(classify(conformed, profile), "speech_key", source_col="row_id")
 
 
@@ -123,8 +129,13 @@ def summary_from_pairs(per_group: DataFrame, profile: Profile) -> DataFrame:
 
 
 def speech_rows(accepted: DataFrame, party: DataFrame, politician: DataFrame, date_dim: DataFrame) -> DataFrame:
-    """Speech facts: the accepted rows with their politician and day ids."""
-    resolved = lookup_date(lookup_speaker_by_names(accepted, speaker_lookup(party, politician)), date_dim)
+    """Speech facts: the accepted rows with their politician and day ids.
+
+    The speakers' names and ids are written once as a small file. Spark then knows their size
+    and broadcasts them, where it would else shuffle the speeches with their texts.
+    """
+    speakers = pin(speaker_lookup(party, politician), work_dir(accepted.sparkSession, "speakers"))
+    resolved = lookup_date(lookup_speaker_by_names(accepted, speakers), date_dim)
     return resolved.select(
         F.col("speech_key").alias("id"),
         F.col("speaker_id").alias("speaker"),
@@ -203,9 +214,10 @@ def load_raw(spark: SparkSession, csv_path: str, warehouse_dir: str, verify: boo
     """Load a CSV corpus under the raw profile.
 
     Fails before any write when the input is missing, empty or lacks a
-    required column. Lines with a wrong number of fields are set aside.
+    required column. Lines with a wrong number of fields are
+    rejected with their reason and count as input rows.
     """
-    corpus = well_formed(read_csv_corpus(spark, csv_path))
+    corpus = read_csv_corpus(spark, csv_path)
     return load_corpus(spark, corpus, warehouse_dir, RAW, stage=True, verify=verify)
 
 

@@ -20,6 +20,8 @@ DATE = "Date"
 SPEAKER = "Speaker_name"
 PARTY = "Speaker_party_name"
 TEXT = "Text"
+# Added by the CSV reader: the line itself where it has too many or too few fields, else NULL.
+CORRUPT = "_corrupt_record"
 ROW_ID = "row_id"
 REQUIRED_COLUMNS: tuple[str, ...] = (DATE, SPEAKER, PARTY, TEXT) + EMOTIONS
 

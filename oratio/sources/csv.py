@@ -22,9 +22,7 @@ from pyspark.sql import types as T
 
 from oratio.functions.missing import null_if_missing
 from oratio.operators.conform import MissingColumnsError
-from oratio.schema import REQUIRED_COLUMNS, ROW_ID
-
-CORRUPT = "_corrupt_record"
+from oratio.schema import CORRUPT, REQUIRED_COLUMNS, ROW_ID
 
 # Reader options for RFC 4180 files: a quote inside a quoted field is doubled.
 CSV_OPTIONS = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}

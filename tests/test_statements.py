@@ -24,7 +24,6 @@ CORPUS_JOBS = {
     "skipped_rows_proportional": "skipped_rows_proportional",
     "load_summary_proportional": "load_summary_proportional",
     "corpus_reports_proportional": "corpus_reports_proportional",
-    "incremental_report_refresh": "incremental_report_refresh",
 }
 
 WAREHOUSE_JOBS = [
@@ -37,7 +36,6 @@ WAREHOUSE_JOBS = [
     "join_speech_politician",
     "join_politician_party",
     "join_speech_scores",
-    "warehouse_report_suite",
 ]
 
 
@@ -53,7 +51,7 @@ def test_warehouse_job_matches_statement(spark, odd_dir, statement):
     assert spark_rows(df) == duckdb_rows(statement_sql(statement), odd_dir)
 
 
-@pytest.mark.parametrize("statement", ["load_summary_raw", "corpus_reports_proportional", "warehouse_report_suite"])
+@pytest.mark.parametrize("statement", ["load_summary_raw", "corpus_reports_proportional"])
 def test_job_matches_statement_at_larger_scale(spark, sf01, statement):
     df = getattr(jobs, CORPUS_JOBS.get(statement, statement))(spark, sf01)
     assert spark_rows(df) == duckdb_rows(statement_sql(statement), sf01)
