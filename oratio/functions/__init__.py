@@ -7,7 +7,6 @@ whole-stage code generation on the executors; none is a Python UDF.
 from oratio.functions.dates import (
     calendar_day,
     date_parts,
-    date_step,
     parse_written_date,
     written_date_status,
     written_day,
@@ -25,7 +24,6 @@ from oratio.functions.scores import (
 __all__ = [
     "calendar_day",
     "date_parts",
-    "date_step",
     "parse_written_date",
     "written_date_status",
     "written_day",

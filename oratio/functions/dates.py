@@ -81,8 +81,3 @@ def date_parts(c: Column | str) -> tuple[Column, Column, Column]:
     """Day of month, month and year of a date."""
     c = _col(c)
     return F.dayofmonth(c), F.month(c), F.year(c)
-
-
-def date_step(c: Column | str, days: int = 1) -> Column:
-    """The date a number of days later."""
-    return F.date_add(_col(c), days)

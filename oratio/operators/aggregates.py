@@ -26,11 +26,6 @@ def count_by_speaker(rows: DataFrame, id_col: str = "speech_id") -> DataFrame:
     return rows.groupBy(*GROUP).agg(F.count(id_col).alias("speech_count"))
 
 
-def avg_by_speaker(rows: DataFrame, emotion: str) -> DataFrame:
-    """Mean of one score per (speaker name, party name)."""
-    return rows.groupBy(*GROUP).agg(F.avg(emotion).alias(f"average_{emotion}"))
-
-
 def speaker_means(scored_rows: DataFrame, count_col: str = "scored_speeches") -> DataFrame:
     """All five means and the number of scored rows per speaker, in one aggregation."""
     return scored_rows.groupBy(*GROUP).agg(

@@ -8,8 +8,8 @@ so each declared constraint becomes a query:
 * NOT NULL: rows with a NULL in a required column (NaN is a value and passes);
 * foreign key: rows whose non-NULL reference matches no parent id.
 
-Every check reads only the key columns it needs. All unique keys are counted
-in one aggregation; each child table is read once for all its references,
+Every check reads only the key columns it needs. Each unique key is counted on
+its own columns; each child table is read once for all its references,
 left-joined to the distinct ids of each parent (a broadcast for parties,
 politicians and days, a sort-merge join for the score table).
 """
@@ -41,37 +41,18 @@ def _by_table(targets):
     return grouped
 
 
-def key_occurrences(wh: dict[str, DataFrame], prefix: str = "",
-                    targets: Sequence[tuple[str, tuple[str, ...]]] = PRIMARY_AND_UNIQUE_KEYS) -> DataFrame:
-    """How many rows hold each key value, for every key of every table, in one aggregation.
+def check_unique(wh: dict[str, DataFrame], prefix: str = "",
+                 targets: Sequence[tuple[str, tuple[str, ...]]] = PRIMARY_AND_UNIQUE_KEYS) -> DataFrame:
+    """One row per duplicated key value: table_name, key_columns, key_value (as text) and occurrences.
 
-    Each table is read once: every row yields one entry per key without a
-    NULL part (table_name, key_columns, key_value as text), and one
-    aggregation, partial before its shuffle, counts all entries together.
+    Each key is grouped on its own columns; only values found more than once are turned into text.
     """
     parts = []
-    for table, keys in _by_table(targets).items():
-        entries = [
-            F.when(
-                reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]),
-                F.struct(F.lit(",".join(cols)).alias("key_columns"), _key_strings(cols).alias("key_value")),
-            )
-            for cols in keys
-        ]
-        parts.append(
-            wh[table].select(F.lit(prefix + table).alias("table_name"),
-                             F.explode(F.filter(F.array(*entries), lambda x: x.isNotNull())).alias("k"))
-            .select("table_name", "k.key_columns", "k.key_value")
-        )
-    return _union(parts).groupBy("table_name", "key_columns", "key_value").agg(
-        F.count(F.lit(1)).alias("occurrences"))
-
-
-def check_unique(wh: dict[str, DataFrame], prefix: str = "",
-                 targets: Sequence[tuple[str, tuple[str, ...]]] = PRIMARY_AND_UNIQUE_KEYS) -> DataFrame:
-    """One row per duplicated key value: table_name, key_columns, key_value (as text) and occurrences."""
-    return key_occurrences(wh, prefix, targets).filter(F.col("occurrences") > 1).select(
-        "table_name", "key_columns", "key_value", F.col("occurrences").cast("long"))
+    for table, cols in targets:
+        repeated = wh[table].select(*cols).dropna().groupBy(*cols).agg(F.count(F.lit(1)).alias("occurrences")).filter("occurrences > 1")
+        parts.append(repeated.select(F.lit(prefix + table).alias("table_name"), F.lit(",".join(cols)).alias("key_columns"),
+                                     _key_strings(cols).alias("key_value"), "occurrences"))
+    return _union(parts)
 
 
 def check_not_null(wh: dict[str, DataFrame], prefix: str = "",
@@ -129,7 +110,7 @@ def check_foreign_keys(wh: dict[str, DataFrame], prefix: str = "",
 def integrity_report(wh: dict[str, DataFrame], prefix: str = "") -> DataFrame:
     """Violation counts of every declared constraint, one row per target, with ``passed``.
 
-    Three passes in all: one aggregation for every unique key, one NOT NULL
+    One aggregation for each unique key, one NOT NULL
     count per table, and one reference pass per child table. Targets with no
     violation are listed with 0.
     """
@@ -141,7 +122,7 @@ def integrity_report(wh: dict[str, DataFrame], prefix: str = "") -> DataFrame:
     )
     listed = spark.createDataFrame(targets, "check string, table_name string, column_names string")
     unique = (
-        key_occurrences(wh, prefix).filter(F.col("occurrences") > 1)
+        check_unique(wh, prefix)
         .groupBy("table_name", F.col("key_columns").alias("column_names")).agg(F.count(F.lit(1)).alias("violations"))
         .withColumn("check", F.lit("unique"))
     )

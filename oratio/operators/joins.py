@@ -28,16 +28,6 @@ def lookup_party(rows: DataFrame, party: DataFrame, name_col: str = "party_name"
     return rows.join(ids, rows[name_col] == F.col("__party_name"), "left").drop("__party_name")
 
 
-def lookup_speaker(rows: DataFrame, politician: DataFrame, name_col: str = "speaker_name",
-                   party_id_col: str = "party_id", id_col: str = "speaker_id") -> DataFrame:
-    """Attach the politician id of each (name, party id); NULL names or parties never match."""
-    ids = first_id_per_key(politician, "name", "party").select(
-        F.col("name").alias("__speaker_name"), F.col("party").alias("__party"), F.col("id").alias(id_col)
-    )
-    cond = (rows[name_col] == F.col("__speaker_name")) & (rows[party_id_col] == F.col("__party"))
-    return rows.join(ids, cond, "left").drop("__speaker_name", "__party")
-
-
 def speaker_lookup(party: DataFrame, politician: DataFrame) -> DataFrame:
     """(speaker name, party name) to politician id, built from the two small dimensions.
 

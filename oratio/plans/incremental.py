@@ -6,68 +6,76 @@ An append never updates or deletes a warehouse row:
   the current maximum of their table; existing ones keep their ids (a name
   stored under two ids resolves to the smaller);
 * each accepted row adds one score row and one speech, keyed by
-  ``key_offset + row_id``; the offset is recorded in a small batch manifest
-  the first time a batch runs, so a rerun after a stop computes the same
-  keys and anti-joins away what it already appended. A batch is therefore
-  appended at most once, whichever step a stop interrupted.
-
-Dimension rows are appended before the facts that refer to them.
+  ``key_offset + row_id``. The offset is recorded in a small manifest the
+  first time a batch runs, so a rerun after a stop computes the same keys;
+* a batch's speeches, scores and rejects lie in folders of their own, which
+  a rerun replaces. A batch is therefore stored once, whichever step a stop
+  interrupted, and appending reads none of the speeches stored before.
+
+Dimension rows are appended before the facts that refer to them. Batches of
+one warehouse are appended one after the other, not at the same time. A full
+load replaces the warehouse with all its batches and their manifests.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from oratio.functions.dates import date_parts
 from oratio.operators.dimensions import date_dim_fixed, max_id, politician_pairs
 from oratio.operators.joins import first_id_per_key, lookup_party
 from oratio.operators.keys import assign_dense_ids, pin
-from oratio.plans.load import clean_corpus, loaded_speeches, score_rows, speech_rows
+from oratio.plans.load import clean_corpus, loaded_speeches, reject_rows, resolved_rows, score_rows, speech_rows
 from oratio.schema import RAW, ROW_ID, Profile
 from oratio.session import work_dir
-from oratio.sources.warehouse import create_empty_warehouse, read_warehouse, table_path, write_table
+from oratio.sources.warehouse import create_empty_warehouse, read_part, read_warehouse, table_path, write_table
 
 
 @dataclass
 class BatchManifest:
     """What an append fixed the first time it ran."""
 
-    batch: str
     key_offset: int
+    next_key: int
     politicians_before: int
 
 
-def _manifest(spark: SparkSession, warehouse_dir: str, batch: str, key_offset: int | None) -> BatchManifest:
-    path = f"{table_path(warehouse_dir, '_batches')}/batch={batch}"
+MANIFEST_SCHEMA = "key_offset long, next_key long, politicians_before long"
+
+
+def _recorded(spark: SparkSession, path: str, *columns: Column) -> Row | None:
+    """First row of ``columns`` over the manifests at ``path``; None when there are none. Damaged ones raise."""
     try:
-        row = spark.read.parquet(path).first()
-        return BatchManifest(batch, int(row["key_offset"]), int(row["politicians_before"]))
-    except AnalysisException as err:  # only a missing manifest means a new batch
+        return spark.read.schema(MANIFEST_SCHEMA).parquet(path).select(*columns).first()
+    except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
+        return None
+
+
+def _manifest(spark: SparkSession, clean: DataFrame, warehouse_dir: str, batch: str, key_offset: int | None) -> BatchManifest:
+    """The batch's recorded manifest, or a new one whose keys follow all keys given out so far."""
+    manifests = f"{table_path(warehouse_dir, 'speech')}/_manifests"  # a full load replaces them with the speeches
+    found = _recorded(spark, f"{manifests}/{batch}", F.col("*"))
+    if found:
+        return BatchManifest(**found.asDict())
     wh = read_warehouse(spark, warehouse_dir)
     if key_offset is None:
-        taken = max(max_id(wh["speech"]), max_id(wh["nrc_encoding"]))
-        key_offset = 0 if wh["nrc_encoding"].isEmpty() else taken + 1  # a row_id may be 0
-    offset = key_offset
-    manifest = BatchManifest(batch, offset, max_id(wh["politician"]))
-    spark.createDataFrame(
-        [(manifest.key_offset, manifest.politicians_before)], "key_offset long, politicians_before long"
-    ).write.mode("overwrite").parquet(path)
+        last = _recorded(spark, f"{manifests}/*", F.max("next_key").alias("next_key"))
+        if last and last["next_key"] is not None:
+            key_offset = last["next_key"]
+        else:  # the first batch after a load; a row_id may be 0
+            key_offset = 0 if wh["nrc_encoding"].isEmpty() else max(max_id(wh["speech"]), max_id(wh["nrc_encoding"])) + 1
+    top = clean.agg(F.max("speech_key")).first()[0]
+    manifest = BatchManifest(key_offset, key_offset + (0 if top is None else top + 1), max_id(wh["politician"]))
+    spark.createDataFrame([astuple(manifest)], MANIFEST_SCHEMA).write.mode("overwrite").parquet(f"{manifests}/{batch}")
     return manifest
 
 
-def _append_new(spark: SparkSession, rows: DataFrame, warehouse_dir: str, name: str, key: list[str]) -> None:
-    """Append ``rows`` whose ``key`` is not yet in table ``name``."""
-    existing = spark.read.parquet(table_path(warehouse_dir, name)).select(*key)
-    fresh = rows.join(existing, key, "left_anti")
-    write_table(fresh, warehouse_dir, name, mode="append")
-
-
 def add_parties(spark: SparkSession, clean: DataFrame, warehouse_dir: str) -> None:
     party = spark.read.parquet(table_path(warehouse_dir, "party"))
     names = clean.select(F.col("party_name").alias("name")).dropna().distinct()
@@ -98,9 +106,13 @@ def add_days(spark: SparkSession, clean: DataFrame, warehouse_dir: str) -> None:
     )
 
 
-def append_clean(spark: SparkSession, clean: DataFrame, warehouse_dir: str, profile: Profile,
-                 manifest: BatchManifest) -> DataFrame:
-    """Append one batch of clean rows; returns the batch's speech ids as ``id``."""
+def append_clean(spark: SparkSession, clean: DataFrame, warehouse_dir: str, profile: Profile, batch: str,
+                 key_offset: int | None = None) -> BatchManifest:
+    """Append one batch of clean, pinned rows, or replace it when it was appended before.
+
+    ``key_offset`` is added to the rows' keys; by default they follow those given out so far.
+    """
+    manifest = _manifest(spark, clean, warehouse_dir, batch, key_offset)
     add_parties(spark, clean, warehouse_dir)
     add_politicians(spark, clean, warehouse_dir)
     if not profile.fixed_calendar:
@@ -108,22 +120,15 @@ def append_clean(spark: SparkSession, clean: DataFrame, warehouse_dir: str, prof
     wh = read_warehouse(spark, warehouse_dir)
     keyed = clean.withColumn("speech_key", F.col("speech_key") + F.lit(manifest.key_offset))
     accepted = keyed.filter(F.col("reject_reason").isNull())
-    scored = keyed if profile.scores_for_all_rows else accepted
-    _append_new(spark, score_rows(scored), warehouse_dir, "nrc_encoding", ["id"])
-    facts = speech_rows(
+    resolved = resolved_rows(
         accepted, first_id_per_key(wh["party"], "name").select("id", "name"),
         first_id_per_key(wh["politician"], "name", "party").select("id", "name", "party"),
         first_id_per_key(wh["date_dim"], "date").select("id", "date"),
     )
-    _append_new(spark, facts, warehouse_dir, "speech", ["id"])
-    rejects = clean.filter(F.col("reject_reason").isNotNull()).select("row_id", "reject_reason")
-    rejects_path = table_path(warehouse_dir, "rejects")
-    try:
-        rejects = rejects.join(spark.read.parquet(rejects_path).select("row_id"), "row_id", "left_anti")
-    except Exception:
-        pass
-    rejects.write.mode("append").parquet(rejects_path)
-    return accepted.select(F.col("speech_key").alias("id"))
+    write_table(score_rows(keyed if profile.scores_for_all_rows else accepted), warehouse_dir, "nrc_encoding", batch=batch)
+    write_table(speech_rows(resolved), warehouse_dir, "speech", batch=batch)
+    write_table(reject_rows(clean, resolved), warehouse_dir, "rejects", batch=batch)
+    return manifest
 
 
 def append_corpus(spark: SparkSession, corpus: DataFrame, warehouse_dir: str, batch: str,
@@ -140,12 +145,11 @@ def append_corpus(spark: SparkSession, corpus: DataFrame, warehouse_dir: str, ba
     create_empty_warehouse(spark, warehouse_dir)
     if profile.fixed_calendar and read_warehouse(spark, warehouse_dir)["date_dim"].isEmpty():
         write_table(date_dim_fixed(spark), warehouse_dir, "date_dim")
-    manifest = _manifest(spark, warehouse_dir, batch, key_offset)
     clean = pin(clean_corpus(corpus, profile), work_dir(spark, f"append-{batch}"))
-    ids = append_clean(spark, clean, warehouse_dir, profile, manifest)
-    wh = read_warehouse(spark, warehouse_dir)
-    batch_speech = wh["speech"].join(ids, "id", "left_semi")
-    rows = loaded_speeches({**wh, "speech": batch_speech})
+    manifest = append_clean(spark, clean, warehouse_dir, profile, batch, key_offset)
+    batch_speech = read_part(spark, warehouse_dir, "speech", batch)
+    scores = read_part(spark, warehouse_dir, "nrc_encoding", batch)
+    rows = loaded_speeches({**read_warehouse(spark, warehouse_dir), "speech": batch_speech, "nrc_encoding": scores})
     speaker = batch_speech.select(F.col("id").alias("__sid"), F.col("speaker"))
     return (
         rows.join(speaker, rows["row_id"] == speaker["__sid"])

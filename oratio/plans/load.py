@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oratio.operators.checks import integrity_report
-from oratio.operators.classify import classify, stored_scores
+from oratio.operators.classify import UNKNOWN_DATE, UNKNOWN_SPEAKER, classify, rejected_rows, stored_scores
 from oratio.operators.conform import conform_columns
 from oratio.operators.dimensions import date_dim_fixed, date_dim_observed, party_dim, politician_dim
 from oratio.operators.joins import lookup_date, lookup_speaker_by_names, speaker_lookup
@@ -46,7 +46,7 @@ from oratio.schema import CALENDAR_END, CALENDAR_START, CORRUPT, EMOTIONS, PROPO
 from oratio.session import work_dir
 from oratio.sources.csv import read_csv_corpus
 from oratio.sources.typed import read_typed_corpus
-from oratio.sources.warehouse import read_warehouse, table_path, write_table
+from oratio.sources.warehouse import read_rejects, read_warehouse, table_path, write_table
 
 
 class IntegrityError(RuntimeError):
@@ -128,15 +128,19 @@ def summary_from_pairs(per_group: DataFrame, profile: Profile) -> DataFrame:
     return totals.select("input_rows", "parties", dates.cast("long").alias("dates"), "politicians", "inserted", skipped)
 
 
-def speech_rows(accepted: DataFrame, party: DataFrame, politician: DataFrame, date_dim: DataFrame) -> DataFrame:
-    """Speech facts: the accepted rows with their politician and day ids.
+def resolved_rows(accepted: DataFrame, party: DataFrame, politician: DataFrame, date_dim: DataFrame) -> DataFrame:
+    """The accepted rows with their politician and day ids, NULL where the warehouse lacks them.
 
     The speakers' names and ids are written once as a small file. Spark then knows their size
     and broadcasts them, where it would else shuffle the speeches with their texts.
     """
     speakers = pin(speaker_lookup(party, politician), work_dir(accepted.sparkSession, "speakers"))
-    resolved = lookup_date(lookup_speaker_by_names(accepted, speakers), date_dim)
-    return resolved.select(
+    return lookup_date(lookup_speaker_by_names(accepted, speakers), date_dim)
+
+
+def speech_rows(resolved: DataFrame) -> DataFrame:
+    """Speech facts: the rows whose speaker and day are both known."""
+    return resolved.filter(F.col("speaker_id").isNotNull() & F.col("date_id").isNotNull()).select(
         F.col("speech_key").alias("id"),
         F.col("speaker_id").alias("speaker"),
         F.col("date_id").alias("speech_date"),
@@ -145,6 +149,13 @@ def speech_rows(accepted: DataFrame, party: DataFrame, politician: DataFrame, da
     )
 
 
+def reject_rows(clean: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Every row that :func:`speech_rows` leaves out, with its reason."""
+    unknown = F.when(F.col("speaker_id").isNull(), F.lit(UNKNOWN_SPEAKER)).when(F.col("date_id").isNull(), F.lit(UNKNOWN_DATE))
+    unresolved = resolved.select("row_id", unknown.alias("reject_reason")).filter(F.col("reject_reason").isNotNull())
+    return rejected_rows(clean).unionByName(unresolved)
+
+
 def score_rows(clean: DataFrame) -> DataFrame:
     """Score rows keyed like their speech, scores stored in single precision."""
     return clean.select(F.col("speech_key").alias("id"), *stored_scores(clean))
@@ -167,12 +178,9 @@ def write_load(spark: SparkSession, staged: DataFrame, pairs: DataFrame, profile
 
     accepted = staged.filter(F.col("reject_reason").isNull())
     write_table(score_rows(staged if profile.scores_for_all_rows else accepted), warehouse_dir, "nrc_encoding")
-    write_table(speech_rows(accepted, party, politician, date_dim), warehouse_dir, "speech")
-    (
-        staged.filter(F.col("reject_reason").isNotNull())
-        .select("row_id", "reject_reason")
-        .write.mode("overwrite").parquet(table_path(warehouse_dir, "rejects"))
-    )
+    resolved = resolved_rows(accepted, party, politician, date_dim)
+    write_table(speech_rows(resolved), warehouse_dir, "speech")
+    write_table(reject_rows(staged, resolved), warehouse_dir, "rejects")
 
 
 def load_corpus(spark: SparkSession, corpus: DataFrame, warehouse_dir: str, profile: Profile,
@@ -193,7 +201,7 @@ def load_corpus(spark: SparkSession, corpus: DataFrame, warehouse_dir: str, prof
 
     if not verify:
         write_load(spark, staged, pairs, profile, warehouse_dir)
-        return LoadResult(warehouse_dir, summary, spark.read.parquet(table_path(warehouse_dir, "rejects")))
+        return LoadResult(warehouse_dir, summary, read_rejects(spark, warehouse_dir))
 
     candidate_dir = f"{scratch}/tables"
     write_load(spark, staged, pairs, profile, candidate_dir)
@@ -204,9 +212,8 @@ def load_corpus(spark: SparkSession, corpus: DataFrame, warehouse_dir: str, prof
     candidate = read_warehouse(spark, candidate_dir)
     for name in ("party", "date_dim", "nrc_encoding", "politician", "speech"):
         write_table(candidate[name], warehouse_dir, name)
-    spark.read.parquet(table_path(candidate_dir, "rejects")).write.mode("overwrite").parquet(
-        table_path(warehouse_dir, "rejects"))
-    return LoadResult(warehouse_dir, summary, spark.read.parquet(table_path(warehouse_dir, "rejects")),
+    write_table(read_rejects(spark, candidate_dir), warehouse_dir, "rejects")
+    return LoadResult(warehouse_dir, summary, read_rejects(spark, warehouse_dir),
                       integrity=integrity_report(read_warehouse(spark, warehouse_dir)))
 
 

@@ -73,6 +73,7 @@ SPEECH_SCHEMA = T.StructType(
      T.StructField("speech_date", T.LongType()), T.StructField("text", T.StringType()),
      T.StructField("nrc_encoding", T.LongType())]
 )
+REJECTS_SCHEMA = T.StructType([T.StructField("row_id", T.LongType()), T.StructField("reject_reason", T.StringType())])
 WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
     "party": PARTY_SCHEMA,
     "politician": POLITICIAN_SCHEMA,

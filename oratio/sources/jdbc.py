@@ -36,8 +36,9 @@ def publish_jdbc(tables: dict[str, DataFrame], url: str, properties: dict[str, s
 def read_back_counts(spark: SparkSession, url: str, properties: dict[str, str] | None = None) -> DataFrame:
     """One row per published table: table_name and the row count read back from the database."""
     parts = [
-        spark.read.jdbc(url, name, properties=dict(properties or {}))
-        .agg(F.count(F.lit(1)).cast("long").alias("row_count"))
+        # The database counts, so that no table travels back over one connection.
+        spark.read.jdbc(url, f"(SELECT count(*) AS row_count FROM {name}) counted", properties=dict(properties or {}))
+        .select(F.col("row_count").cast("long"))
         .select(F.lit(name).alias("table_name"), "row_count")
         for name in WAREHOUSE_TABLES
     ]
@@ -46,6 +47,11 @@ def read_back_counts(spark: SparkSession, url: str, properties: dict[str, str] |
 
 def publish_and_confirm(spark: SparkSession, tables: dict[str, DataFrame], url: str,
                         properties: dict[str, str] | None = None, **kwargs) -> DataFrame:
-    """Publish the tables, then return the counts read back from the database."""
+    """Publish the tables and return the counts read back; raises when one differs from its source."""
     publish_jdbc(tables, url, properties, **kwargs)
-    return read_back_counts(spark, url, properties)
+    published = read_back_counts(spark, url, properties)
+    counts = {r["table_name"]: r["row_count"] for r in published.collect()}
+    wrong = [f"{t}: {counts[t]} of {n} rows" for t in WAREHOUSE_TABLES if (n := tables[t].count()) != counts[t]]
+    if wrong:
+        raise RuntimeError("the database does not hold all published rows: " + "; ".join(wrong))
+    return published

@@ -1,19 +1,14 @@
 """Reading a speech corpus from a file that carries its own types (Parquet).
 
 Dates are wall-clock timestamps without a time zone, scores are doubles;
-NaN stays NaN and NULL stays NULL. Columns bind by name; only those the
-loads use are kept.
+NaN stays NaN and NULL stays NULL. Columns bind by name.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from oratio.operators.conform import conform_columns
-from oratio.schema import REQUIRED_COLUMNS, ROW_ID
 from oratio.sources.csv import CorpusNotFoundError
 
 
@@ -25,8 +20,3 @@ def read_typed_corpus(spark: SparkSession, path: str) -> DataFrame:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             raise CorpusNotFoundError(path) from err
         raise
-
-
-def scan_typed_corpus(spark: SparkSession, path: str, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
-    """``row_id`` (when present) and the nine required columns; fails naming every absent one."""
-    return conform_columns(read_typed_corpus(spark, path), required, keep=(ROW_ID,))

@@ -7,16 +7,17 @@ Two layouts are read:
 * a folder written by oratio's loads, one Parquet folder per table
   (:func:`read_warehouse`).
 
-Writes replace or append whole tables with one bulk Spark write each,
-parents before children, so a reader never sees a speech before the
-dimension rows it points to.
+A load replaces whole tables with one bulk Spark write each, parents before
+children, so a reader never sees a speech before the dimension rows it points
+to. An appended batch keeps its speeches, scores and rejects in subfolders of
+its own, so running it again replaces just these.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oratio.schema import WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
+from oratio.schema import REJECTS_SCHEMA, WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -29,13 +30,25 @@ def read_exported_warehouse(spark: SparkSession, tables_dir: str, prefix: str =
     return {t: read_table(spark, tables_dir, prefix + t) for t in WAREHOUSE_TABLES}
 
 
-def table_path(warehouse_dir: str, name: str) -> str:
-    return f"{warehouse_dir.rstrip('/')}/{name}"
+def table_path(warehouse_dir: str, name: str, batch: str | None = None) -> str:
+    path = f"{warehouse_dir.rstrip('/')}/{name}"
+    return path if batch is None else f"{path}/batch-{batch}"
 
 
 def read_warehouse(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFrame]:
     """The five tables of a warehouse folder written by oratio."""
-    return {t: spark.read.schema(WAREHOUSE_SCHEMAS[t]).parquet(table_path(warehouse_dir, t)) for t in WAREHOUSE_TABLES}
+    return {t: read_part(spark, warehouse_dir, t) for t in WAREHOUSE_TABLES}
+
+
+def read_part(spark: SparkSession, warehouse_dir: str, name: str, batch: str | None = None) -> DataFrame:
+    """One table with all its batches, or only the rows of one appended ``batch``."""
+    reader = spark.read.schema(WAREHOUSE_SCHEMAS.get(name, REJECTS_SCHEMA)).option("recursiveFileLookup", "true")
+    return reader.parquet(table_path(warehouse_dir, name, batch))
+
+
+def read_rejects(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Every input row that was not inserted, with its reason."""
+    return read_part(spark, warehouse_dir, "rejects")
 
 
 def create_empty_warehouse(spark: SparkSession, warehouse_dir: str) -> None:
@@ -48,16 +61,9 @@ def create_empty_warehouse(spark: SparkSession, warehouse_dir: str) -> None:
             spark.createDataFrame([], WAREHOUSE_SCHEMAS[t]).write.mode("ignore").parquet(path)
 
 
-def write_table(df: DataFrame, warehouse_dir: str, name: str, mode: str = "overwrite") -> None:
-    """Write one table with its declared column order and types."""
+def write_table(df: DataFrame, warehouse_dir: str, name: str, mode: str = "overwrite", batch: str | None = None) -> None:
+    """Write one table, or one appended ``batch`` of it, with its declared column order and types."""
     schema = WAREHOUSE_SCHEMAS.get(name)
     if schema is not None:
         df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-    df.write.mode(mode).parquet(table_path(warehouse_dir, name))
-
-
-def write_warehouse(tables: dict[str, DataFrame], warehouse_dir: str, mode: str = "overwrite") -> None:
-    """Write all given tables, parents before children."""
-    for name in WAREHOUSE_TABLES:
-        if name in tables:
-            write_table(tables[name], warehouse_dir, name, mode)
+    df.write.mode(mode).parquet(table_path(warehouse_dir, name, batch))

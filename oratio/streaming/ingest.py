@@ -2,31 +2,40 @@
 
 Every micro-batch runs the incremental append
 (:func:`oratio.plans.incremental.append_clean`): parties, politicians and
-(for the raw profile) days are added when first seen and keep their ids;
-score rows and speeches are keyed by ``row_id`` and anti-joined against what
-is stored, so a micro-batch replayed after a restart appends nothing twice.
-Rejected rows go to the warehouse's ``rejects`` table with their reason.
+(for the raw profile) days are added when first seen and keep their ids.
+A micro-batch's speeches, scores and rejects lie in folders named for the
+stream and the batch, so one replayed after a restart replaces itself and
+stores nothing twice. Lines with too many or too few fields are rejected with
+their reason, as in a batch load.
 
 Speech and score ids are the rows' ``row_id``, so one warehouse should be
-fed by one stream whose row ids never repeat.
+fed by one stream whose row ids never repeat. The stream is known by its
+checkpoint folder; to start over, use a new warehouse too.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from oratio.operators.dimensions import date_dim_fixed
-from oratio.plans.incremental import BatchManifest, append_clean
+from oratio.plans.incremental import append_clean
 from oratio.plans.load import clean_corpus
-from oratio.schema import CSV_CORPUS_SCHEMA, PROPORTIONAL, RAW, TYPED_CORPUS_SCHEMA, Profile
+from oratio.schema import CORRUPT, CSV_CORPUS_SCHEMA, PROPORTIONAL, RAW, TYPED_CORPUS_SCHEMA, Profile
 from oratio.sources.csv import CSV_OPTIONS
 from oratio.sources.warehouse import create_empty_warehouse, read_warehouse, write_table
 
 
 def arriving_csv(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream of CSV corpus files (header line, declared columns) arriving in ``folder``."""
-    reader = spark.readStream.schema(CSV_CORPUS_SCHEMA).options(**CSV_OPTIONS).option("enforceSchema", "false")
+    schema = T.StructType([*CSV_CORPUS_SCHEMA.fields, T.StructField(CORRUPT, T.StringType())])
+    reader = (
+        spark.readStream.schema(schema).options(**CSV_OPTIONS).option("enforceSchema", "false")
+        .option("columnNameOfCorruptRecord", CORRUPT)
+    )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.csv(folder)
@@ -50,12 +59,12 @@ def stream_load(spark: SparkSession, stream: DataFrame, warehouse_dir: str, chec
                 profile: Profile) -> StreamingQuery:
     """Start appending every arriving row to the warehouse; processes what is available, then stops."""
     _prepare(spark, warehouse_dir, profile)
+    name = hashlib.sha256(checkpoint_dir.rstrip("/").encode()).hexdigest()[:12]
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         clean = clean_corpus(batch, profile).persist()
         try:
-            append_clean(batch.sparkSession, clean, warehouse_dir, profile,
-                         BatchManifest(f"stream-{batch_id}", key_offset=0, politicians_before=0))
+            append_clean(batch.sparkSession, clean, warehouse_dir, profile, f"stream-{name}-{batch_id}", key_offset=0)
         finally:
             clean.unpersist()
 

@@ -8,7 +8,7 @@ from oratio.operators.classify import accepted_rows, classify_typed, classify_wr
 from oratio.plans.load import loaded_speeches
 from oratio.session import work_dir
 from oratio.sources.csv import CSV_OPTIONS
-from oratio.sources.warehouse import read_warehouse
+from oratio.sources.warehouse import read_rejects, read_warehouse
 from oratio.streaming.counts import publish_speaker_counts, published_counts
 from oratio.streaming.ingest import arriving_csv, stream_load_proportional, stream_load_raw
 from tests.conftest import normalized
@@ -36,7 +36,7 @@ def test_raw_stream_with_restart_equals_batch(spark, sf001):
         stream_load_raw(spark, f"{base}/in/*", f"{base}/wh", f"{base}/ckpt", files_per_batch=1).awaitTermination()
     streamed = loaded_speeches(read_warehouse(spark, f"{base}/wh"))
     assert _rows(streamed) == _rows(accepted_rows(classify_written(corpus)))
-    rejects = spark.read.parquet(f"{base}/wh/rejects")
+    rejects = read_rejects(spark, f"{base}/wh")
     assert rejects.count() + streamed.count() == corpus.count()
 
 
@@ -61,3 +61,13 @@ def test_running_counts_with_restart_equal_batch_counts(spark, sf001):
         publish_speaker_counts(arriving_csv(spark, f"{base}/in/*", 1), f"{base}/out", f"{base}/ckpt").awaitTermination()
     expected = accepted_rows(classify_written(corpus)).groupBy("speaker_name", "party_name").count()
     assert _rows(published_counts(spark, f"{base}/out")) == _rows(expected)
+
+
+def test_stream_rejects_malformed_lines(spark):
+    base = work_dir(spark, "stream-broken-test")
+    header = "row_id,Date,Speaker_name,Speaker_party_name,Speaker_role,Sitting,Text,anger,disgust,fear,joy,sadness"
+    lines = [header, "1,2020-01-02,Ada,Red,,,one,1,0,0,0,0", "2,2020-01-02,Ada,Red,,,long,1,0,0,0,0,9", "3,2020-01-02,Ada"]
+    spark.createDataFrame([("\n".join(lines),)], "value string").coalesce(1).write.text(f"{base}/in/part")
+    stream_load_raw(spark, f"{base}/in/*", f"{base}/wh", f"{base}/ckpt").awaitTermination()
+    assert [r.text for r in read_warehouse(spark, f"{base}/wh")["speech"].collect()] == ["one"]
+    assert [r.reject_reason for r in read_rejects(spark, f"{base}/wh").collect()] == ["malformed_line"] * 2
