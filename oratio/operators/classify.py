@@ -25,6 +25,7 @@ BAD_SCORE = "bad_score"
 # Reason a proportional-profile load skips a row with a complete key.
 OUTSIDE_CALENDAR = "outside_calendar"
 # Reasons found only when a row's speaker and day are looked up in the warehouse.
+UNKNOWN_PARTY = "unknown_party"
 UNKNOWN_SPEAKER = "unknown_speaker"
 UNKNOWN_DATE = "unknown_date"
 

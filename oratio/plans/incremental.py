@@ -26,11 +26,12 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from oratio.functions.dates import date_parts
+from oratio.operators.classify import MISSING_FIELD, UNKNOWN_DATE, UNKNOWN_PARTY, UNKNOWN_SPEAKER
 from oratio.operators.dimensions import date_dim_fixed, max_id, politician_pairs
-from oratio.operators.joins import first_id_per_key, lookup_party
+from oratio.operators.joins import first_id_per_key, lookup_date, lookup_party
 from oratio.operators.keys import assign_dense_ids, pin
 from oratio.plans.load import clean_corpus, loaded_speeches, reject_rows, resolved_rows, score_rows, speech_rows
-from oratio.schema import RAW, ROW_ID, Profile
+from oratio.schema import PROPORTIONAL, RAW, ROW_ID, Profile
 from oratio.session import work_dir
 from oratio.sources.warehouse import create_empty_warehouse, read_part, read_warehouse, table_path, write_table
 
@@ -159,6 +160,34 @@ def append_corpus(spark: SparkSession, corpus: DataFrame, warehouse_dir: str, ba
     )
 
 
+def append_known(spark: SparkSession, corpus: DataFrame, warehouse_dir: str, batch: str) -> DataFrame:
+    """Append a typed corpus without adding parties, speakers or days; speeches that need new ones are skipped.
+
+    Every row gets a score row, skipped ones included, and each skipped row a reject with its reason. Returns
+    ``row_id, speaker, speech_date, skip_reason`` for every row; an appended one has no reason. A name or day
+    stored under several ids resolves to the smallest. Running a batch again replaces it.
+    """
+    clean = pin(clean_corpus(corpus, PROPORTIONAL), work_dir(spark, f"append-{batch}"))
+    manifest = _manifest(spark, clean, warehouse_dir, batch, None)
+    wh = read_warehouse(spark, warehouse_dir)
+    speakers = first_id_per_key(wh["politician"], "name", "party").select(
+        F.col("name").alias("speaker_name"), F.col("party").alias("party_id"), F.col("id").alias("speaker_id")
+    )
+    known = lookup_date(lookup_party(clean, wh["party"]).join(speakers, ["speaker_name", "party_id"], "left"), wh["date_dim"])
+    reason = (
+        F.when(F.col("speaker_name").isNull() | F.col("party_name").isNull() | F.col("speech_date").isNull(), F.lit(MISSING_FIELD))
+        .when(F.col("party_id").isNull(), F.lit(UNKNOWN_PARTY))
+        .when(F.col("speaker_id").isNull(), F.lit(UNKNOWN_SPEAKER))
+        .when(F.col("date_id").isNull(), F.lit(UNKNOWN_DATE))
+    )
+    known = known.withColumns({"skip_reason": reason, "speech_key": F.col("speech_key") + F.lit(manifest.key_offset)})
+    write_table(score_rows(known), warehouse_dir, "nrc_encoding", batch=batch)
+    write_table(speech_rows(known), warehouse_dir, "speech", batch=batch)
+    skipped = known.where("skip_reason IS NOT NULL").select("row_id", F.col("skip_reason").alias("reject_reason"))
+    write_table(skipped, warehouse_dir, "rejects", batch=batch)
+    return known.select("row_id", F.col("speaker_id").alias("speaker"), F.col("date_id").alias("speech_date"), "skip_reason")
+
+
 # Per-batch stored counts for the activity ranking.
 
 def record_batch_counts(counts: DataFrame, store_dir: str, batch: str) -> None:

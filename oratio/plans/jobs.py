@@ -19,7 +19,7 @@ from oratio.operators.classify import accepted_rows, classify_typed, classify_wr
 from oratio.operators.conform import conform_columns
 from oratio.operators.keys import assign_dense_ids, pin, with_speech_keys
 from oratio.operators.ranking import top_k
-from oratio.plans import incremental, load, reports
+from oratio.plans import incremental, load, merge_speakers, reports, trends
 from oratio.schema import EMOTIONS, PROPORTIONAL, RAW
 from oratio.session import work_dir
 from oratio.sources.warehouse import read_exported_warehouse, read_table
@@ -315,6 +315,33 @@ def load_proportional(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load.loaded_speeches(result.tables(spark))
 
 
+# Trends and comparisons.
+
+def party_emotion_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each party's emotions as a 30-day moving average over the written corpus's calendar."""
+    return trends.party_emotion_trend(_clean_written(spark, tables_dir))
+
+
+def party_switch_tone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Speakers' mean emotion shares before and after each change of party."""
+    return trends.party_switch_tone(_clean_typed(spark, tables_dir))
+
+
+def compare_load_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the written and the typed corpus agree on who shows most of each emotion."""
+    return trends.compare_profiles(_clean_written(spark, tables_dir), _clean_typed(spark, tables_dir))
+
+
+def word_emotions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every word of the typed corpus, the mean emotion shares of the speeches that use it."""
+    return trends.word_emotions(_typed_corpus(spark, tables_dir))
+
+
+def merge_speaker_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The warehouse's speakers with different spellings of one name merged, and their speech counts."""
+    return merge_speakers.merge_speaker_variants(_wh(spark, tables_dir), work_dir(spark, "merged-speakers"))
+
+
 # Estimates.
 
 def approx_top_speakers_by_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,22 +80,33 @@ def missing_columns_of(columns: Sequence[str], required: Sequence[str]) -> list[
     return [c for c in required if c not in present]
 
 
-def well_formed(corpus: DataFrame) -> DataFrame:
-    """Rows whose line had the right number of fields, without the marker column.
+def _always(corpus: DataFrame) -> Column:
+    """A condition that is always true and reads the first data column.
 
-    Spark refuses a CSV scan whose only column is the marker (as when a caller
-    just counts rows), so the condition also reads the first data column; the
-    added term is always true.
+    Spark refuses a CSV scan whose only column is the marker, as when a caller just counts rows.
     """
     first = next(c for c in corpus.columns if c != CORRUPT)
-    always = F.coalesce(F.length(F.col(first).cast("string")), F.lit(0)) >= 0
-    return corpus.filter(F.col(CORRUPT).isNull() & always).drop(CORRUPT)
+    return F.coalesce(F.length(F.col(first).cast("string")), F.lit(0)) >= 0
+
+
+def well_formed(corpus: DataFrame) -> DataFrame:
+    """Rows whose line had the right number of fields, without the marker column."""
+    return corpus.filter(F.col(CORRUPT).isNull() & _always(corpus)).drop(CORRUPT)
 
 
 def malformed_lines(corpus: DataFrame) -> DataFrame:
     """Lines with too many or too few fields: their ``row_id`` (if readable) and raw text."""
     rid = F.col(ROW_ID) if ROW_ID in corpus.columns else F.lit(None).cast("long")
-    return corpus.filter(F.col(CORRUPT).isNotNull()).select(rid.alias("row_id"), F.col(CORRUPT).alias("line"))
+    return corpus.filter(F.col(CORRUPT).isNotNull() & _always(corpus)).select(rid.alias("row_id"), F.col(CORRUPT).alias("line"))
+
+
+def malformed_csv_lines(corpus: DataFrame) -> DataFrame:
+    """Each malformed line exactly as it stands in the file, and its number of fields.
+
+    A comma between straight quotes belongs to its field.
+    """
+    lines = malformed_lines(corpus)
+    return lines.select("line", (F.regexp_count(F.regexp_replace("line", '"[^"]*"', ""), F.lit(",")) + 1).alias("field_count"))
 
 
 def scan_csv_corpus(spark: SparkSession, path: str, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
@@ -117,6 +128,7 @@ __all__ = [
     "EmptyCorpusError",
     "MissingColumnsError",
     "header_columns",
+    "malformed_csv_lines",
     "malformed_lines",
     "missing_columns_of",
     "read_csv_corpus",
