@@ -1,7 +1,7 @@
 """Find licence statements by an ordered list of signature rules.
 
-Signatures are regular expressions over a text's words. A rule is only tried on
-texts that hold its keyword. Where detections overlap, one that lies inside a
+Signatures are regular expressions over a text's words: licences' own wordings, and
+sentences that name a licence. A rule is only tried on texts that hold its keyword. Where detections overlap, one that lies inside a
 longer one is dropped, and of two that span the same words the rule that stands
 first in the list wins: "gnu lesser general public license" is LGPL, not GPL.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oratio.llm.common import read_table
+from oratio.llm.license_wordings import KEY_WORDS, WORDINGS
 
 #: Characters between words: ASCII other than letters and digits. Texts are lower-cased first.
 BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -95,8 +96,8 @@ ID_FORMS = [
     (0.8, "{}" + VERSION + " licensed"),
 ]
 NAME_FORMS = [(0.95, GRANT + "{} licen[sc]e" + VERSION), (0.9, "(?:the )?{} licen[sc]e" + VERSION)]
-#: Texts without any of these state no licence, whatever else they hold.
-GATE = "licen[sc]|(?:released|distributed|published|available) under"
+#: Every sentence that names a licence holds one of these.
+NAMED = f"licen[sc]|(?:released|distributed|published|available){BREAK}under"
 
 
 @dataclass(frozen=True)
@@ -114,12 +115,19 @@ def _keyword(name: str) -> str:
 
 @cache
 def signature_rules() -> tuple[Rule, ...]:
-    """Every form of every licence: surest form first, then in the order of the list."""
-    rules = [Rule(label, _keyword(i), form.format(i), score) for score, form in ID_FORMS for label, _, i in LICENSES]
+    """Every wording, and every form of every licence: surest first, then in the order of the lists."""
+    rules = [Rule(label, " ".join(w.split()[:KEY_WORDS]), w, 1.0) for label, w in WORDINGS]
+    rules += [Rule(label, _keyword(i), form.format(i), score) for score, form in ID_FORMS for label, _, i in LICENSES]
     rules += [Rule(label, _keyword(n), form.format(n), score) for score, form in NAME_FORMS for label, names, _ in LICENSES for n in names]
     return tuple(sorted(rules, key=lambda r: -r.score))
 
 
+def _gate(rules: tuple[Rule, ...]) -> str:
+    """Texts without any of this match no rule: what names a licence, and the keywords of wordings, however parted."""
+    keywords = sorted({r.keyword.replace(" ", BREAK) for r in rules if " " in r.keyword})
+    return f"{NAMED}|(?<![a-z0-9])(?:{'|'.join(keywords)})" if keywords else NAMED
+
+
 SPANS = "array<struct<first: int, last: int>>"
 
 
@@ -147,13 +155,14 @@ def scan_licenses(docs: DataFrame, rules: tuple[Rule, ...] | None = None) -> Dat
     arrays of ``first`` and ``last`` word (from 0), ``label`` and ``score``. Null and empty texts have no
     words and empty arrays. Repeated rows are scanned alike. Rules see whole texts.
     """
+    rules = rules or signature_rules()
     lowered = F.lower(F.coalesce("text", F.lit("")))
-    stated = F.when(lowered.rlike(GATE), F.concat(F.lit(" "), F.regexp_replace(lowered, BREAK, " "), F.lit(" ")))
+    stated = F.when(lowered.rlike(_gate(rules)), F.concat(F.lit(" "), F.regexp_replace(lowered, BREAK, " "), F.lit(" ")))
     scanned = docs.withColumn("_n_words", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(IN_WORD)).cast("long")).withColumn("_said", stated)
     phrases = F.array(*[F.struct(F.lit(p).alias("pattern"), F.lit(label).alias("label")) for p, label in PHRASES.items()])
     tried = F.expr("filter(_rules, r -> contains(_said, r.keyword))")
     found = "array<struct<first: int, last: int, label: string, score: double>>"
-    scanned = scanned.withColumns({"_rules": F.when(F.col("_said").isNotNull(), _rule_table(rules or signature_rules())), "_all": phrases}).withColumn("_rules", tried)
+    scanned = scanned.withColumns({"_rules": F.when(F.col("_said").isNotNull(), _rule_table(rules)), "_all": phrases}).withColumn("_rules", tried)
     scanned = scanned.withColumns(
         {
             "_phrases": F.expr(f"""coalesce(flatten(transform(filter(_all, r -> contains(_said, r.pattern)), r -> transform(

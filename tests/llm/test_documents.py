@@ -160,6 +160,31 @@ def test_licenses(spark, docs):
     assert license_scan.scan_licenses(docs).where("size(_detections) > 0").count() == 0
 
 
+def test_license_texts_need_no_name(spark):
+    bsd = """Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:
+ * 1. Redistributions of source code must retain the above copyright notice.
+ * 2. Redistributions in binary form must reproduce it in the documentation and/or other materials provided with the distribution.
+ """
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal {} the Software without restriction, including the rights to use and copy it, and to
+permit persons to whom the Software is furnished to do so"""
+    isc = "Permission to use, copy, modify, and/or distribute this software for any\n# purpose with or without fee is hereby granted"
+    texts = {
+        bsd + "* THIS SOFTWARE IS PROVIDED BY THE AUTHOR": "bsd-2-clause",
+        bsd + "* 3. The name of the author may not be used to endorse or promote products derived from this software.": "bsd-3-clause",
+        mit.format("in") + ", subject to the following conditions:": "mit",
+        mit.format("with") + ", subject to the following conditions:": "ncsa",
+        mit.format("in") + '. THE SOFTWARE IS PROVIDED "AS IS"': "mit-0",
+        isc + ", provided that the above copyright notice appears": "isc",
+        isc + '. THE SOFTWARE IS PROVIDED "AS IS"': "0bsd",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "Permission to use the river is hereby granted": None,
+    }
+    found = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.text: [d.label for d in r._detections] for r in found} == {t: [label] if label else [] for t, label in texts.items()}
+
+
 def test_pseudonyms_keep_formats(spark, docs):
     # The personal data is made up for this test.
     text = "+1 (017) 555-7713, a.b-c9@mail1.example.com, 1980-02-29, 4111 1111 1111 1111, 10.2.3.255; not 4111111111111112"
