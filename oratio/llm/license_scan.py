@@ -86,14 +86,15 @@ LICENSES = [
     ("cc-by", ["creative commons attribution"], "cc by"),
 ]
 
-VERSION = r"(?: v(?:ersion)? ?\d(?: \d)?| \d(?: \d)?)?(?: only| or later)?"
+#: "GPLv2" and "GPL3" are as usual as "GPL version 2".
+VERSION = r"(?: ?(?:v(?:ersion)? ?)?\d(?: \d)?)?(?: only| or later)?"
 GRANT = r"(?:licensed|released|distributed|published|available) under (?:the )?(?:terms of (?:the )?)?"
 #: How a licence is stated by an identifier or by a name, with the score of a detection, surest first.
 ID_FORMS = [
     (1.0, "spdx license identifier {}" + VERSION),
     (0.95, GRANT + "{}" + VERSION + "(?: licen[sc]e)?"),
     (0.8, "licen[sc]e (?:is )?{}" + VERSION),
-    (0.8, "{}" + VERSION + " licensed"),
+    (0.8, "{}" + VERSION + " licen[sc]ed?"),
 ]
 NAME_FORMS = [(0.95, GRANT + "{} licen[sc]e" + VERSION), (0.9, "(?:the )?{} licen[sc]e" + VERSION)]
 #: Every sentence that names a licence holds one of these.

@@ -160,6 +160,19 @@ def test_licenses(spark, docs):
     assert license_scan.scan_licenses(docs).where("size(_detections) > 0").count() == 0
 
 
+def test_license_versions_and_line_breaks(spark):
+    texts = {
+        "Licensed under GPLv3.": "gpl",
+        "License: LGPLv2.1+": "lgpl",
+        "an AGPLv3 licensed tool": "agpl",
+        "the GPL2 license": "gpl",
+        "Released\nunder the GPL, version 2": "gpl",
+        "distributed -- under Apache2": "apache",
+    }
+    found = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.text: [d.label for d in r._detections] for r in found} == {t: [label] for t, label in texts.items()}
+
+
 def test_license_texts_need_no_name(spark):
     bsd = """Redistribution and use in source and binary forms, with or without
  * modification, are permitted provided that the following conditions are met:
