@@ -30,8 +30,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one of each group of near duplicates."""
-    return drop_near_duplicates(docs)
+    """Keep one of each group of documents whose five-word shingles overlap by 80 percent or more."""
+    return drop_near_duplicates(docs, shingle_words=5, similarity=80)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Near duplicates: documents whose sets of four-word shingles overlap by 85 percent or more.
+"""Near duplicates: documents whose sets of shingles, runs of a few words, overlap by a given share or more.
 
 Two sets that are so alike must share a token among the first few of each, in any order common to
 all sets. With rare tokens first, most documents share none there and need no comparison.
@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from oratio.llm.common import read_table, staged
 from oratio.llm.components import connected_components
 
+#: Words in a shingle, where no other number is given.
 SHINGLE_WORDS = 4
-#: Percent of the union that the intersection must reach.
+#: Percent of the union that the intersection must reach, where no other share is given.
 SIMILARITY = 85
 #: Tokens below this hash, a quarter of them all, come first in the common order.
 COUNTED_BELOW = -(2**63) + 2**62
@@ -38,8 +39,8 @@ BLOCK_SHINGLES = 1_000_000
 MOST_SHARED = 8
 
 
-def shingles(text: str | None) -> np.ndarray:
-    """The sorted 64-bit hashes of a text's shingles; one for a text of fewer than four words.
+def shingles(text: str | None, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
+    """The sorted 64-bit hashes of a text's shingles; one for a text of fewer than ``shingle_words`` words.
 
     Only A-Z are lower-cased and only ASCII blanks part words.
     """
@@ -47,26 +48,26 @@ def shingles(text: str | None) -> np.ndarray:
     if not words:
         return np.empty(0, np.int64)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    width = min(SHINGLE_WORDS, len(words))
-    mixed = np.full(len(words) - width + 1, width if width < SHINGLE_WORDS else 0, np.uint64)
+    width = min(shingle_words, len(words))
+    mixed = np.full(len(words) - width + 1, width if width < shingle_words else 0, np.uint64)
     for k in range(width):
         mixed = (mixed ^ hashes[k : k + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
     return np.unique(mixed.view(np.int64))
 
 
-def _least_overlap(size: np.ndarray | int) -> np.ndarray | int:
+def _least_overlap(size: np.ndarray | int, similarity: int) -> np.ndarray | int:
     """The least intersection of a set of ``size`` with any set similar to it."""
-    return -(-SIMILARITY * size // 100)
+    return -(-similarity * size // 100)
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _describe(batches: Iterator[pa.RecordBatch], shingle_words: int, similarity: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-            tokens = shingles(text.as_py())
+            tokens = shingles(text.as_py(), shingle_words)
             counted = int(np.searchsorted(tokens, COUNTED_BELOW))
-            prefix = len(tokens) - _least_overlap(len(tokens)) + 1
+            prefix = len(tokens) - _least_overlap(len(tokens), similarity) + 1
             rows.append((doc_id, len(tokens), xxhash.xxh3_128_digest(tokens.tobytes()), counted, prefix, tokens[: max(counted, prefix)]))
         columns = zip(*rows, strict=True) if rows else [()] * 6
         kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
@@ -93,7 +94,7 @@ def _ranges(begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     return np.repeat(begin - np.concatenate(([0], np.cumsum(sizes)[:-1])), sizes) + np.arange(sizes.sum())
 
 
-def find_links(ids: np.ndarray, sets: list[np.ndarray], blocks: np.ndarray) -> list[tuple[int, int]]:
+def find_links(sets: list[np.ndarray], blocks: np.ndarray, similarity: int) -> list[tuple[int, int]]:
     """Links that connect all similar sets of a group, as pairs of positions; those already connected get none.
 
     With two different ``blocks`` only pairs across them are compared.
@@ -104,13 +105,13 @@ def find_links(ids: np.ndarray, sets: list[np.ndarray], blocks: np.ndarray) -> l
     owner = np.repeat(np.arange(len(sets)), sizes)
     codes = codes[np.lexsort((codes, held[codes], owner))]  # each set's tokens, rarest first
     place = np.arange(len(codes)) - starts[owner]
-    base = sizes - _least_overlap(sizes) + 1
+    base = sizes - _least_overlap(sizes, similarity) + 1
     # A longer prefix pays while its next token is held by fewer sets than the candidates it may spare.
     shared = np.ones(len(sets), np.int64)
     cost = np.array([held[codes[starts[i] : starts[i] + base[i]]].sum() - base[i] for i in range(len(sets))])
     for _ in range(MOST_SHARED - 1):
         following = np.minimum(starts[:-1] + base + shared - 1, starts[1:] - 1)
-        grows = (base + shared <= sizes) & (shared < _least_overlap(sizes)) & (held[codes[following]] * 4 < cost)
+        grows = (base + shared <= sizes) & (shared < _least_overlap(sizes, similarity)) & (held[codes[following]] * 4 < cost)
         shared += grows
     in_prefix = place < (base + shared - 1)[owner]
     listed = np.flatnonzero(in_prefix)
@@ -122,7 +123,7 @@ def find_links(ids: np.ndarray, sets: list[np.ndarray], blocks: np.ndarray) -> l
         prefix = codes[starts[i] : starts[i] + base[i] + shared[i] - 1]
         counts = np.bincount(holders[_ranges(begins[prefix], begins[prefix + 1])], minlength=len(sets))[:i]
         near = counts >= np.minimum(shared[:i], shared[i])
-        near &= (component[:i] != component[i]) & (100 * np.minimum(sizes[:i], sizes[i]) >= SIMILARITY * np.maximum(sizes[:i], sizes[i]))
+        near &= (component[:i] != component[i]) & (100 * np.minimum(sizes[:i], sizes[i]) >= similarity * np.maximum(sizes[:i], sizes[i]))
         if cross:
             near &= blocks[:i] != blocks[i]
         if len(others := np.flatnonzero(near)):
@@ -130,35 +131,38 @@ def find_links(ids: np.ndarray, sets: list[np.ndarray], blocks: np.ndarray) -> l
             hits = marked[codes[_ranges(starts[others], starts[others + 1])]]
             common = np.add.reduceat(hits, np.concatenate(([0], np.cumsum(sizes[others])[:-1])), dtype=np.int64)
             marked[codes[starts[i] : starts[i + 1]]] = False
-            for j in others[100 * common >= SIMILARITY * (sizes[others] + sizes[i] - common)]:
+            for j in others[100 * common >= similarity * (sizes[others] + sizes[i] - common)]:
                 if component[j] != component[i]:
                     component[component == component[j]] = component[i]
                     links.append((i, int(j)))
     return links
 
 
-def _linked(table: pa.Table) -> pa.Table:
+def _linked(table: pa.Table, similarity: int) -> pa.Table:
     ids = table["node"].to_numpy()
     sets = [np.frombuffer(s.as_buffer(), np.int64) for s in table["shingles"]]
-    links = find_links(ids, sets, table["block"].to_numpy())
+    links = find_links(sets, table["block"].to_numpy(), similarity)
     return pa.table({"a": pa.array([ids[i] for i, _ in links], pa.int64()), "b": pa.array([ids[j] for _, j in links], pa.int64())})
 
 
-def _with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_shingles(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        full = pa.array([shingles(t.as_py()).tobytes() for t in batch["text"]], pa.binary())
+        full = pa.array([shingles(t.as_py(), shingle_words).tobytes() for t in batch["text"]], pa.binary())
         yield pa.record_batch([batch["node"], batch["component"], batch["blocks"], full], ["node", "component", "blocks", "shingles"])
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
     """``doc_id, n_shingles, component_id``: the smallest ``doc_id`` that links lead to from each document.
 
+    Documents are linked if their shingles of ``shingle_words`` words overlap by ``similarity`` percent or more.
+
     Null and blank texts have no shingles and link with nothing. Rows repeated under one ``doc_id``
     count as one document, linked with whatever one of them is. An empty table gives no rows.
     """
     described = staged(
         docs.select("doc_id", "text").mapInArrow(
-            _describe, "doc_id long, n_shingles long, set_key binary, counted long, prefix long, tokens array<long>"
+            lambda batches: _describe(batches, shingle_words, similarity),
+            "doc_id long, n_shingles long, set_key binary, counted long, prefix long, tokens array<long>",
         ),
         "shingle-sets",
     )
@@ -170,11 +174,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     blocks = groups.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     members = staged(groups.join(blocks, "component").select("node", "component", "blocks").distinct(), "near-members")
     texts = docs.select(F.col("doc_id").alias("node"), "text").join(members, "node")
-    full = texts.mapInArrow(_with_shingles, "node long, component long, blocks int, shingles binary")
+    full = texts.mapInArrow(lambda batches: _with_shingles(batches, shingle_words), "node long, component long, blocks int, shingles binary")
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     dealt = full.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    links = dealt.groupBy("component", "low", "high").applyInArrow(_linked, "a long, b long")
+
+    def linked_in(table: pa.Table) -> pa.Table:
+        return _linked(table, similarity)
+
+    links = dealt.groupBy("component", "low", "high").applyInArrow(linked_in, "a long, b long")
     linked = staged(connected_components(links), "near-components")
     return (
         described.select("doc_id", "n_shingles", "set_key")
@@ -185,12 +193,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
     """``docs`` with only the smallest ``doc_id`` of each set of linked documents, columns as they were."""
-    gone = staged(near_duplicates(docs).where("component_id <> doc_id").select("doc_id"), "near-copies")
+    gone = staged(near_duplicates(docs, shingle_words, similarity).where("component_id <> doc_id").select("doc_id"), "near-copies")
     return docs.join(gone, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the smallest ``doc_id`` among its near duplicates."""
-    return near_duplicates(read_table(spark, folder, "documents"))
+    return near_duplicates(read_table(spark, folder, "documents"), shingle_words=4, similarity=85)

@@ -10,6 +10,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from oratio.llm import exact_dedup, language_id, license_scan, mixing, near_dedup, packing, pseudonyms, quality_rules, quality_score, toxicity
 from oratio.llm.text_stats import add_text_stats
 
@@ -69,6 +70,14 @@ def test_near_duplicates(docs, texts, empty):
     assert lowest[8] == 6 and near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_of_the_pipeline(spark):
+    words = [f"w{i}" for i in range(500)]
+    changed = [*words[:200], *(f"new{i}" for i in range(50)), *words[250:]]
+    pair = spark.createDataFrame([(i, " ".join(w), None, None, 0, "") for i, w in enumerate([words, changed])], SCHEMA)
+    assert [r.doc_id for r in corpus_pipeline.drop_near_copies(spark, pair, "").collect()] == [0]
+    assert near_dedup.drop_near_duplicates(pair, shingle_words=4, similarity=85).count() == 2
+
+
 def test_packing_is_gapless(docs, empty):
     from tokenizers import Tokenizer
 
