@@ -30,9 +30,11 @@ PATTERNS = {
     "phone": r"(?<!\w)\+?\d{0,3}[ .-]?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\w-])\d{3}[-.]\d{3}[-.]\d{4}(?![\w-])",
     "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "date": r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-])",
-    "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "secret": r"(?i:(?<=(?:token|secret|password|key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?))[0-9a-fA-F]{24,128}(?![\w-])",
 }
+_GROUP = r"\d{1,19}+(?!\w|-[^\W\d])"
+#: A whole row of numbers, in which cards are then looked for; it ends before anything else that is looked for.
+PATTERNS["cards"] = rf"(?<![\w.-])(?=\d(?:[ -]?\d){{12}}){_GROUP}(?:[ -](?!{'|'.join(PATTERNS.values())}){_GROUP})*+"
 ANY = "|".join(PATTERNS.values())
 #: Days from the first of January 1900 among which dates are permuted, to the middle of 2079.
 FIRST_DAY, DAYS = "1900-01-01", 65536
@@ -116,17 +118,68 @@ def _with(value: Column, then: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), then), 1)
 
 
+def _is_card(digits: Column) -> Column:
+    return F.length(digits).between(13, 19) & (_check_digit(F.substr(digits, F.lit(1), F.length(digits) - 1)) == F.right(digits, F.lit(1)))
+
+
+def _parted_at_cards(row: Column) -> Column:
+    """A row of numbers cut so that every card number in it is a part of its own.
+
+    Numbers written as cards usually are (in one piece, or in groups of 4-4-4-4, 4-6-5 or 4-6-4 digits)
+    come before others that pass the checksum; of these the longest counts.
+    """
+
+    def cut(numbers: Column) -> Column:
+        def joined(at: Column, n: Column) -> Column:
+            return F.array_join(F.slice(numbers, at, n), "")
+
+        def valid(at: Column, n: Column) -> Column:
+            return _is_card(F.regexp_replace(joined(at, n), "[ -]", ""))
+
+        def usual(at: Column) -> Column:
+            one, three, four = F.lit(1), F.lit(3), F.lit(4)
+            return (
+                F.when(valid(at, one), one)
+                .when(joined(at, four).rlike(r"^[ -]?\d{4}(?:[ -]\d{4}){3}$") & valid(at, four), four)
+                .when(joined(at, three).rlike(r"^[ -]?\d{4}[ -]\d{6}[ -]\d{4,5}$") & valid(at, three), three)
+                .otherwise(0)
+            )
+
+        def parts(usuals: Column) -> Column:
+            def longest(at: Column) -> Column:
+                most = F.least(F.lit(19), F.size(numbers) - at + 1)
+                free = F.filter(F.sequence(most, F.lit(1), F.lit(-1)), lambda n: valid(at, n) & ~F.exists(F.slice(usuals, at, n), lambda u: u > 0))
+                return F.coalesce(F.get(free, F.lit(0)), F.lit(1))
+
+            def step(done: Column, at: Column) -> Column:
+                size = F.when(F.get(usuals, at - 1) > 0, F.get(usuals, at - 1)).otherwise(longest(at))
+                added = _with(size, lambda n: F.struct(F.concat(done["parts"], F.array(joined(at, n))).alias("parts"), (at + n).alias("next")))
+                return F.when(at < done["next"], done).otherwise(added)
+
+            start = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(1).alias("next"))
+            return F.aggregate(F.sequence(F.lit(1), F.size(numbers)), start, step, lambda done: done["parts"])
+
+        return _with(F.transform(F.sequence(F.lit(1), F.size(numbers)), usual), parts)
+
+    return _with(F.regexp_extract_all(row, F.lit(r"[ -]?\d+"), F.lit(0)), cut)
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one match of ``ANY``, or the match itself where it fails its check.
 
-    Card numbers must pass their checksum and keep it; dates must exist and lie within the permuted
+    Card numbers must pass their checksum and keep it; other numbers beside them stay. Dates must exist and lie within the permuted
     range. Of an e-mail address, the part before the @ changes.
     """
     digits = F.regexp_replace(value, "[^0-9]", "")
     numbers = _with(_permute_symbols(digits, 10, "number", key), lambda s: _written_like(value, s, "[^0-9]"))
-    body = F.substr(digits, F.lit(1), F.length(digits) - 1)
-    valid_card = _check_digit(body) == F.right(digits, F.lit(1))
-    card = _with(_permute_symbols(body, 10, "card", key), lambda s: _written_like(value, F.concat(s, _check_digit(s)), "[^0-9]"))
+
+    def card(part: Column) -> Column:
+        own = F.regexp_replace(part, "[^0-9]", "")
+        body = F.substr(own, F.lit(1), F.length(own) - 1)
+        new = _with(_permute_symbols(body, 10, "card", key), lambda s: _written_like(part, F.concat(s, _check_digit(s)), "[^0-9]"))
+        return F.when(_is_card(own), new).otherwise(part)
+
+    cards = F.array_join(F.transform(_parted_at_cards(value), card), "")
     name = F.substring_index(value, "@", 1)
     letters = F.lower(F.regexp_replace(name, "[^A-Za-z0-9]", ""))
     email = F.concat(
@@ -150,8 +203,8 @@ def pseudonym(value: Column, key: str) -> Column:
         F.when(value.contains("@"), email)
         .when(value.rlike(r"^\d+\.\d+\.\d+\.\d+$"), address)
         .when(value.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.when(day.between(0, DAYS - 1), date).otherwise(value))
-        .when(value.rlike("^[0-9][0-9 -]{11,}[0-9]$") & (F.length(digits) >= 13), F.when(valid_card, card).otherwise(value))
         .when(value.rlike("^[0-9a-fA-F]{24,}$"), secret)
+        .when(value.rlike(r"^\d+(?:[ -]\d+)*$") & ~value.rlike(r"^\d{3}-(?:\d{2}|\d{3})-\d{4}$"), cards)
         .otherwise(numbers)
     )
 

@@ -217,3 +217,23 @@ def test_pseudonyms_keep_formats(spark, docs):
     assert re.fullmatch(shape, one) and not any(part in one for part in text.split("; ")[0].split(", "))
     assert one != pseudonyms.pseudonymize(rows, "other").first().text
     assert {r.doc_id: r.text for r in pseudonyms.pseudonymize(docs, "key").collect()} == {r.doc_id: r.text for r in docs.collect()}
+
+
+def test_cards_beside_other_numbers(spark):
+    # The card numbers are made up for this test.
+    texts = [
+        "4111 1111 1111 1111 12/25",
+        "4111111111111111 123",
+        "paid 12 4111111111111111",
+        "12 345 67 4111 1111 1111 1111 9",
+        "4111-1111-1111-1111 5500 0000 0000 0004",
+        "4111111111111111 2001-02-03 4111111111111111",
+    ]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    new = {r.doc_id: r.text for r in pseudonyms.pseudonymize(rows, "key").collect()}
+    card = re.compile(r"4111([ -]?)1111\1?1111\1?1111|5500 0000 0000 0004")
+    for i, text in enumerate(texts):
+        assert not card.search(new[i])
+        kept = "".join(r"\d" if c == "#" else re.escape(c) for c in card.sub(lambda m: re.sub(r"\d", "#", m[0]), text).replace("2001-02-03", "####-##-##"))
+        assert re.fullmatch(kept, new[i])
+    assert "2001-02-03" not in new[5]
