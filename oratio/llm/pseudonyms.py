@@ -22,6 +22,7 @@ KEY_SETTING = "spark.oratio.pseudonymKey"
 #: Used where no key is set; pseudonyms made with it hide nothing from readers of this file.
 OPEN_KEY = "no key set"
 
+_DAY = "|".join(rf"\d{{4}}{c}\d{{1,2}}{c}\d{{1,2}}|\d{{1,2}}{c}\d{{1,2}}{c}\d{{4}}" for c in ("-", "/", r"\."))
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 #: What is looked for, first match first. Every pattern takes bounded time from any position.
 PATTERNS = {
@@ -29,7 +30,7 @@ PATTERNS = {
     "address": rf"(?<![\w.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)",
     "phone": r"(?<!\w)\+?\d{0,3}[ .-]?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\w-])\d{3}[-.]\d{3}[-.]\d{4}(?![\w-])",
     "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "date": r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-])",
+    "date": rf"(?<![\w-])(?<!\d[./])(?:{_DAY})(?![\w-]|[./]\d)",
     "secret": r"(?i:(?<=(?:token|secret|password|key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?))[0-9a-fA-F]{24,128}(?![\w-])",
 }
 _GROUP = r"\d{1,19}+(?!\w|-[^\W\d])"
@@ -38,6 +39,8 @@ PATTERNS["cards"] = rf"(?<![\w.-])(?=\d(?:[ -]?\d){{12}}){_GROUP}(?:[ -](?!{'|'.
 ANY = "|".join(PATTERNS.values())
 #: Days from the first of January 1900 among which dates are permuted, to the middle of 2079.
 FIRST_DAY, DAYS = "1900-01-01", 65536
+#: Dates with the month first are permuted until the day can't be taken for a month; more than these tries are never needed.
+TRIES = 40
 #: Symbols permuted together; longer values are permuted part by part.
 PART = 18
 
@@ -164,6 +167,44 @@ def _parted_at_cards(row: Column) -> Column:
     return _with(F.regexp_extract_all(row, F.lit(r"[ -]?\d+"), F.lit(0)), cut)
 
 
+def _date(value: Column, key: str) -> Column:
+    """The pseudonym of a date, written like it, or the date itself if no such day exists or lies in the permuted range.
+
+    The year comes first or last and has four digits. Where it comes last, the day is taken to come
+    before the month if that gives a date, else after it.
+    """
+    first_day = F.lit(FIRST_DAY).cast("date")
+
+    def read(year: Column, month: Column, day: Column) -> Column:
+        return F.try_to_date(F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0")), "yyyy-MM-dd")
+
+    def permuted(day: Column) -> Column:
+        halves = _permute(F.floor(day / 256), day % 256, F.lit(DAYS // 256), F.lit(256), F.lit("date"), key)
+        return _with(halves, lambda h: (h["left"] * 256 + h["right"]).cast("int"))
+
+    def write(new: Column, order: Column) -> Column:
+        short, sign = value.rlike(r"(?<!\d)\d(?!\d)"), F.regexp_extract(value, "[-/.]", 0)
+        year = F.date_format(new, "yyyy")
+        month, day = (F.when(short, F.date_format(new, c)).otherwise(F.date_format(new, c + c)) for c in "Md")
+        return (
+            F.when(order == "year", F.concat(year, sign, month, sign, day))
+            .when(order == "day", F.concat(day, sign, month, sign, year))
+            .otherwise(F.concat(month, sign, day, sign, year))
+        )
+
+    def replaced(found: Column) -> Column:
+        day = F.datediff(found["date"], first_day)
+        clear = F.aggregate(F.sequence(F.lit(1), F.lit(TRIES)), permuted(day), lambda d, _: F.when(F.day(F.date_add(first_day, d)) <= 12, permuted(d)).otherwise(d))
+        new = _with(F.when(found["order"] == "month", clear).otherwise(permuted(day)), lambda d: write(F.date_add(first_day, d), found["order"]))
+        return F.when(day.between(0, DAYS - 1), new).otherwise(value)
+
+    parts = F.split(value, "[-/.]")
+    day_led = read(parts[2], parts[1], parts[0])
+    order = F.when(F.length(parts[0]) == 4, "year").when(day_led.isNotNull(), "day").otherwise("month")
+    date = F.when(F.length(parts[0]) == 4, read(parts[0], parts[1], parts[2])).otherwise(F.coalesce(day_led, read(parts[2], parts[0], parts[1])))
+    return _with(F.struct(date.alias("date"), order.alias("order")), replaced)
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one match of ``ANY``, or the match itself where it fails its check.
 
@@ -193,16 +234,11 @@ def pseudonym(value: Column, key: str) -> Column:
         _permute(octets[0] * 256 + octets[1], octets[2] * 256 + octets[3], size, size, F.lit("address"), key),
         lambda h: F.concat_ws(".", *[F.shiftright(h[half], bits) % 256 for half in ("left", "right") for bits in (8, 0)]),
     )
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
-    date = _with(
-        _permute(F.floor(day / 256), day % 256, F.lit(DAYS // 256), F.lit(256), F.lit("date"), key),
-        lambda h: F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), (h["left"] * 256 + h["right"]).cast("int")), "yyyy-MM-dd"),
-    )
     secret = _permute_symbols(F.lower(value), 16, "secret", key)
     return (
         F.when(value.contains("@"), email)
         .when(value.rlike(r"^\d+\.\d+\.\d+\.\d+$"), address)
-        .when(value.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.when(day.between(0, DAYS - 1), date).otherwise(value))
+        .when(value.rlike(f"^(?:{_DAY})$"), _date(value, key))
         .when(value.rlike("^[0-9a-fA-F]{24,}$"), secret)
         .when(value.rlike(r"^\d+(?:[ -]\d+)*$") & ~value.rlike(r"^\d{3}-(?:\d{2}|\d{3})-\d{4}$"), cards)
         .otherwise(numbers)

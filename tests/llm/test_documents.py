@@ -7,6 +7,7 @@ import itertools
 import os
 import random
 import re
+from datetime import datetime
 
 import pytest
 
@@ -237,3 +238,18 @@ def test_cards_beside_other_numbers(spark):
         kept = "".join(r"\d" if c == "#" else re.escape(c) for c in card.sub(lambda m: re.sub(r"\d", "#", m[0]), text).replace("2001-02-03", "####-##-##"))
         assert re.fullmatch(kept, new[i])
     assert "2001-02-03" not in new[5]
+
+
+def test_dates_keep_their_format(spark):
+    # The dates are made up for this test.
+    formats = {
+        "1985-03-12": "%Y-%m-%d", "1985/03/12": "%Y/%m/%d", "12.03.1985": "%d.%m.%Y", "12/03/1985": "%d/%m/%Y",
+        "03/25/1985": "%m/%d/%Y", "3/25/1985": "%m/%d/%Y", "5.3.1985": "%d.%m.%Y", "31/02/1985": None, "1985/13/13": None, "1.2.3.1985": None,
+    }
+    rows = spark.createDataFrame([(i, f"born {d}.") for i, d in enumerate(formats)], "doc_id long, text string")
+    new = {r.doc_id: r.text[5:-1] for r in pseudonyms.pseudonymize(rows, "key").collect()}
+    for i, (date, form) in enumerate(formats.items()):
+        assert (new[i] == date) == (form is None)
+        assert form is None or datetime.strptime(new[i], form)
+    days = {datetime.strptime(new[i], form) for i, form in enumerate(formats.values()) if form and i < 4}
+    assert len(days) == 1 and int(new[4].split("/")[1]) > 12
