@@ -24,7 +24,7 @@ from oratio.llm.common import read_table
 ORDER = 3
 #: Letters a-z have a symbol each, all other ASCII shares one, and bytes beyond it fold into the rest.
 SYMBOLS = 48
-#: Documents to learn from, at most.
+#: Documents to learn each language from, about; all if it has no more.
 MAX_TRAINING = 6_000
 #: Bytes of a text that are coded at once.
 CHUNK = 1 << 20
@@ -46,22 +46,25 @@ def _contexts(text: str) -> np.ndarray:
 
 def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts: dict[str, np.ndarray] = {}
+        found: dict[str, list[np.ndarray]] = {}
         for text, lang in zip(batch["text"], batch["lang"].to_pylist(), strict=True):
-            counts[lang] = counts.get(lang, 0) + np.bincount(_contexts(text.as_py()), minlength=SYMBOLS ** (ORDER + 1))
-        for lang, n in counts.items():
-            seen = np.flatnonzero(n)
-            yield pa.record_batch([pa.array([lang] * len(seen), pa.string()), pa.array(seen), pa.array(n[seen])], ["lang", "run", "n"])
+            found.setdefault(lang, []).append(_contexts(text.as_py()).astype(np.int32))
+        for lang, runs in found.items():
+            seen, n = np.unique(np.concatenate(runs), return_counts=True)
+            yield pa.record_batch([pa.array([lang] * len(seen), pa.string()), pa.array(seen, pa.int64()), pa.array(n, pa.int64())], ["lang", "run", "n"])
 
 
 def learn_languages(docs: DataFrame, max_training: int = MAX_TRAINING) -> dict[str, tuple[np.ndarray, np.ndarray]]:
     """Per language the runs of symbols in its documents (``text, lang``) and how often each occurs.
 
-    At most ``max_training`` documents with a text and a language are read, chosen by a hash of the text.
+    Of each language about ``max_training`` documents with a text are read, chosen by a hash of their
+    ``doc_id``, or all if it has no more, so that rare languages are learned beside common ones.
     The number of different runs is bounded, so the model's size doesn't depend on the corpus.
     """
-    chosen = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "lang").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text IS NOT NULL").select("text", "lang")
+    given = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
+    sizes = given.groupBy("lang").agg(F.count(F.lit(1)).alias("_given"))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(2**31)) / 2**31 * F.col("_given")
+    texts = given.join(F.broadcast(sizes), "lang").where(place < max_training).select("text", "lang")
     runs = texts.mapInArrow(_count_runs, "lang string, run long, n long").groupBy("lang", "run").agg(F.sum("n").alias("n"))
     found = runs.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("run", "n"))).alias("runs")).collect()
     return {r["lang"]: (np.array([x["run"] for x in r["runs"]], np.int64), np.array([x["n"] for x in r["runs"]], np.int64)) for r in sorted(found)}

@@ -157,6 +157,13 @@ def test_languages(spark, docs, empty):
     assert {r.lang_pred for r in language_id.identify_languages(docs, {}).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(i, "the wind and the river", f"rare{i}" if i < 8 else "en") for i in range(1000)]
+    model = language_id.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), max_training=50)
+    assert set(model) == {"en", *(f"rare{i}" for i in range(8))}
+    assert 20 * 22 < model["en"][1].sum() < 100 * 22
+
+
 def test_licenses(spark, docs):
     texts = [
         "Under the GNU Lesser General Public License, version 3.",
