@@ -32,8 +32,11 @@ abruti connard connasse crétin débile dégueulasse enculé imbécile minable o
 asqueroso basura cabrón desgraciado escoria estúpido gilipollas idiota imbécil inútil maldito pendejo perdedor payaso puta
 """.split()
 YOU = "you your you're u ur du dich dir dein ihr euch tu toi te ton vous votre tú ti usted vosotros".split()
-#: Characters that stand in for letters.
-STAND_INS = ("@4031!$5", "aaoeliss")
+#: Characters that stand in for letters. As 1 may be i or l, these two count as one letter.
+STAND_INS = ("@4031!$5l", "aaoeiissi")
+#: A word with such a character before one of its letters, and one that also has a letter before it.
+DISGUISED = r"(?<![\p{L}@4031!$5])[\p{L}@4031!$5]*[@4031!$5]\p{L}(?:[\p{L}@4031!$5]*[\p{L}@4031$5])?"
+ODD = r"\p{L}+[@4031!$5]+\p{L}.*"
 MAX_LABELLED = 20_000
 #: Words that the lexicon may learn, and how surely they must mark toxic documents (a log-likelihood ratio).
 MAX_LEARNED, LEAST_EVIDENCE = 500, 15.0
@@ -67,11 +70,15 @@ def add_toxicity_features(docs: DataFrame, lexicon: list[str] = INSULTS) -> Data
     """
     text = F.coalesce("text", F.lit(""))
     split = docs.withColumn("_all", _words(text))
-    odd = F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+[@4031!$5]+\p{L}[\p{L}@4031!$5]*"), F.lit(0))
+    plain = sorted({word.translate(str.maketrans(*STAND_INS)) for word in lexicon})
+
+    def hides_insult(word: Column) -> Column:
+        return F.translate(word, *STAND_INS).isin(plain) | F.translate(F.regexp_extract(word, ODD, 0), *STAND_INS).isin(plain)
+
     found = split.withColumns(
         {
             "_at": F.filter(F.transform("_all", lambda word, i: F.when(word.isin(lexicon), i)), lambda i: i.isNotNull()),
-            "_odd": odd,
+            "_disguised": F.regexp_extract_all(F.lower(text), F.lit(DISGUISED), F.lit(0)),
             "_words": F.greatest(F.size("_all"), F.lit(1)),
         }
     )
@@ -79,13 +86,13 @@ def add_toxicity_features(docs: DataFrame, lexicon: list[str] = INSULTS) -> Data
     features = {
         "_insults": F.size("_at").cast("double"),
         "_insults_per_word": F.size("_at") / F.col("_words"),
-        "_hidden_insults": F.size(F.filter("_odd", lambda word: F.translate(word, *STAND_INS).isin(lexicon))).cast("double"),
+        "_hidden_insults": F.size(F.filter("_disguised", hides_insult)).cast("double"),
         "_aimed_insults": F.size(aimed).cast("double"),
         "_capital_share": F.regexp_count(text, F.lit(r"\p{Lu}")) / F.greatest(F.length(text), F.lit(1)),
         "_shouts_per_word": F.regexp_count(text, F.lit("[!?]{2,}")) / F.col("_words"),
-        "_odd_words_per_word": F.size("_odd") / F.col("_words"),
+        "_odd_words_per_word": F.size(F.filter("_disguised", lambda word: word.rlike(ODD))) / F.col("_words"),
     }
-    return found.withColumns(features).drop("_all", "_at", "_odd", "_words")
+    return found.withColumns(features).drop("_all", "_at", "_disguised", "_words")
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:

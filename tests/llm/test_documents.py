@@ -147,6 +147,13 @@ def test_toxicity_is_learned(spark, docs):
     assert {r.score for r in toxicity.score_toxicity(docs, labels.limit(0)).collect()} == {0.0}
 
 
+def test_disguised_insults(spark):
+    # Made-up chat lines.
+    texts = {"you $tupid": 1, "@sshole": 1, "1diot!!": 1, "b1tch, id1ot": 2, "1mbeci1e": 1, "!b1tch": 1, "!idiot": 0, "the 1st of 5 pigs, $5m": 0}
+    found = toxicity.add_toxicity_features(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert {r.text: r._hidden_insults for r in found} == texts
+
+
 def test_languages(spark, docs, empty):
     samples = {"en": "the house stands where the river bends and the wind blows", "de": "das haus steht wo der fluss sich biegt und der wind weht"}
     corpus = spark.createDataFrame([(i, samples[lang], lang, None, 0, "") for i, lang in enumerate(["en", "de"] * 10)], SCHEMA)
