@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from oratio.llm.common import read_table, staged
+from oratio.llm.common import ranges, read_table, staged
 from oratio.llm.components import connected_components
 
 #: Words in a shingle, where no other number is given.
@@ -88,12 +88,6 @@ def _groups(sets: DataFrame) -> DataFrame:
     return connected_components(shared.join(first, "token").select(F.col("set_id").alias("a"), F.col("first").alias("b")))
 
 
-def _ranges(begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """All numbers of the ranges from ``begin`` to ``end``, one range after the other."""
-    sizes = end - begin
-    return np.repeat(begin - np.concatenate(([0], np.cumsum(sizes)[:-1])), sizes) + np.arange(sizes.sum())
-
-
 def find_links(sets: list[np.ndarray], blocks: np.ndarray, similarity: int) -> list[tuple[int, int]]:
     """Links that connect all similar sets of a group, as pairs of positions; those already connected get none.
 
@@ -121,14 +115,14 @@ def find_links(sets: list[np.ndarray], blocks: np.ndarray, similarity: int) -> l
     component, links, marked = np.arange(len(sets)), [], np.zeros(len(held), bool)
     for i in range(len(sets)):
         prefix = codes[starts[i] : starts[i] + base[i] + shared[i] - 1]
-        counts = np.bincount(holders[_ranges(begins[prefix], begins[prefix + 1])], minlength=len(sets))[:i]
+        counts = np.bincount(holders[ranges(begins[prefix], begins[prefix + 1])], minlength=len(sets))[:i]
         near = counts >= np.minimum(shared[:i], shared[i])
         near &= (component[:i] != component[i]) & (100 * np.minimum(sizes[:i], sizes[i]) >= similarity * np.maximum(sizes[:i], sizes[i]))
         if cross:
             near &= blocks[:i] != blocks[i]
         if len(others := np.flatnonzero(near)):
             marked[codes[starts[i] : starts[i + 1]]] = True
-            hits = marked[codes[_ranges(starts[others], starts[others + 1])]]
+            hits = marked[codes[ranges(starts[others], starts[others + 1])]]
             common = np.add.reduceat(hits, np.concatenate(([0], np.cumsum(sizes[others])[:-1])), dtype=np.int64)
             marked[codes[starts[i] : starts[i + 1]]] = False
             for j in others[100 * common >= similarity * (sizes[others] + sizes[i] - common)]:
