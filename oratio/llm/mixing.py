@@ -49,8 +49,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Data
         .withColumn("weight", weight)
         .withColumn("limit", F.col("source_size") * float(MAX_EPOCHS))
         .withColumn("level", rest_words / rest_weight)
-        .withColumn("first_below", F.when(F.col("limit") > F.col("level") * F.col("weight"), F.col("limit") / F.col("weight")))
-        .withColumn("level", F.min_by("level", "first_below").over(everything))
+        .withColumn("level", F.max(F.when(F.col("limit") > F.col("level") * F.col("weight"), F.col("level"))).over(everything))
         .withColumn("target", F.least("limit", F.coalesce(F.col("level") * F.col("weight"), F.col("limit"))))
     )
     up_to = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, 0)
@@ -60,20 +59,27 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Data
     return targets.select("source", "source_no", "source_size", "target", (high - share).alias("low"), high.alias("high"))
 
 
-def schedule(sources: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """The slots of the mix: ``slot, source_no, block``, with each source's blocks counted from 0."""
-    spark = sources.sparkSession
+def _slots(sources: DataFrame, block_words: int) -> int:
     total = sources.agg(F.sum("target")).first()[0] or 0.0
-    slots = round(total / block_words) or int(total > 0)
+    return round(total / block_words) or int(total > 0)
+
+
+def draw_sources(sources: DataFrame, slots: int) -> DataFrame:
+    """``slot, source_no``: the source of each slot of the mix."""
     cells = sources.where("high > low").select(
         "source_no", "low", "high", F.explode(F.expr(f"sequence(int(low * {CELLS}), least(int(high * {CELLS}), {CELLS - 1}))")).alias("cell")
     )
-    points = spark.range(slots).select(F.col("id").alias("slot"), F.expr(f"(id + 0.5D) * {GOLDEN!r}D % 1").alias("point"))
-    drawn = points.withColumn("cell", F.expr(f"int(point * {CELLS})")).join(F.broadcast(cells), "cell")
-    drawn = drawn.where("point >= low and point < high").select("slot", "source_no")
+    points = sources.sparkSession.range(slots).select(F.col("id").alias("slot"), F.expr(f"(id + 0.5D) * {GOLDEN!r}D % 1").alias("point"))
+    drawn = points.withColumn("cell", F.expr(f"int(point * {CELLS})")).join(cells, "cell")
+    return drawn.where("point >= low and point < high").select("slot", "source_no")
+
+
+def schedule(sources: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The slots of the mix: ``slot, source_no, block``, with each source's blocks counted from 0."""
+    slots = _slots(sources, block_words)
     # Slot numbers, spread over the whole range of 64-bit integers, keep their order.
     spread = F.expr(f"bigint((slot - {slots // 2}) * {(2**63 - 1) // max(1, slots)})")
-    return place_in_order(drawn, "source_no", spread, {"block": F.lit(1)}, slots)
+    return place_in_order(draw_sources(sources, slots), "source_no", spread, {"block": F.lit(1)}, slots)
 
 
 def _placed(docs: DataFrame, sources: DataFrame, rows: int, seed: int) -> DataFrame:
@@ -109,20 +115,20 @@ def mix_documents(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 7
 
 
 def mixed_corpus(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 7) -> DataFrame:
-    """Whole documents in the amounts of the mix, with the columns of ``docs``.
+    """Whole documents in the amounts of the mix, with the columns of ``docs``, whatever their names.
 
     A document appears once for each scheduled block that holds its first word, so at most
     ``MAX_EPOCHS`` times; documents without words stay as they are.
     """
-    columns = docs.columns
-    sized = docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
+    sized = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), row)
     sizes = staged(sized.select("source", "size"), "mix-sizes")
     sources = staged(source_targets(sizes), "mix-sources")
-    blocks = schedule(sources, block_words).groupBy("source_no").agg(F.count(F.lit(1)).alias("blocks"))
+    blocks = draw_sources(sources, _slots(sources, block_words)).groupBy("source_no").agg(F.count(F.lit(1)).alias("blocks"))
     placed = _placed(sized, sources.join(blocks, "source_no", "left").fillna(0, ["blocks"]), sizes.count(), seed)
     times = F.expr(f"size(filter(sequence(0, {MAX_EPOCHS - 1}), e -> (start + e * source_size) div {block_words} < blocks))")
     times = F.when(F.col("size") == 0, F.lit(1)).otherwise(times)
-    return placed.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), times))).select(*[F.col(f"`{c}`") for c in columns])
+    return placed.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), times))).select(*[F.col(f"_row.`{c}`") for c in docs.columns])
 
 
 def words_taken(spark: SparkSession, folder: str) -> DataFrame:
