@@ -47,7 +47,8 @@ class WordIds(dict):
         from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
-        self.tokenizer.encode_special_tokens = True  # such strings in a text are ordinary text
+        # A text that holds one of the vocabulary's own marks, such as the end of a text, is tokenized whole.
+        self.marks = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
 
@@ -74,6 +75,8 @@ class WordIds(dict):
         self[word] = ids
 
     def ids(self, text: str) -> bytes:
+        if any(mark in text for mark in self.marks):
+            return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
