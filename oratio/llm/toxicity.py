@@ -99,8 +99,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
     """``doc_id, score`` for all ``docs``, learned from ``labels`` (``doc_id, toxic``; 1 is toxic).
 
     At most ``max_labelled`` labelled documents, chosen by a hash of their ``doc_id``, are learned from;
-    a quarter of them calibrates the score. Without labels of both kinds all documents score 0. Null and
-    empty texts are scored like texts without any insult.
+    a quarter of them calibrates the score. Labels of one kind give all documents that label as their score, and
+    no labels give 0. Null and empty texts are scored like texts without any insult.
     """
     names = [f"_{f}" for f in FEATURES]
     some = labels.where("toxic IS NOT NULL").select("doc_id", F.col("toxic").cast("double").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
@@ -108,11 +108,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
     texts = docs.select("doc_id", "text")
     features = staged(add_toxicity_features(texts, learn_lexicon(texts, some)).select("doc_id", *names), "toxicity-features")
     vectors = VectorAssembler(inputCols=names, outputCol="features")
-    labelled = staged(features.join(F.broadcast(some), "doc_id").coalesce(1), "toxicity-labelled")
+    labelled = staged(features.join(F.broadcast(some), "doc_id").repartition(1).sortWithinPartitions("doc_id"), "toxicity-labelled")
     calibrates = F.pmod(F.xxhash64("doc_id", F.lit("calibrate")), F.lit(4)) == 0
     grown = labelled.where(~calibrates)
     if grown.select("label").distinct().count() < 2:
-        return features.select("doc_id", F.lit(0.0).alias("score"))
+        return features.select("doc_id", F.lit(some.agg(F.avg("label")).first()[0] or 0.0).alias("score"))
     trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=1, minInstancesPerNode=5).fit(vectors.transform(grown))
 
     def boosted(rows: DataFrame) -> DataFrame:
