@@ -3,9 +3,9 @@
 Two sets that are so alike must share a token among the first few of each, in any order common to
 all sets. With rare tokens first, most documents share none there and need no comparison.
 
-1. Equal sets become one. Counting every shingle of the corpus would move more data than the texts
-   hold, so the common order takes a fixed quarter of all hash values first, by how many sets hold
-   them, and the rest by hash; only what can lie in a prefix is counted.
+1. Equal sets become one. The common order takes a fixed quarter of all hash values first, by how many
+   sets hold them, and the rest by hash, so only that quarter is counted, each token in one shuffle.
+   Tokens so frequent that one task would get a noticeable share of all rows aren't counted and come last.
 2. Sets that share a prefix token, directly or through others, form a group. Links never leave it.
 3. Within a group prefixes adapt. A set whose prefix tokens are frequent there, and would bring
    many candidates, gets a longer prefix, and a pair must then share as many more tokens before its
@@ -33,6 +33,8 @@ SHINGLE_WORDS = 4
 SIMILARITY = 85
 #: Tokens below this hash, a quarter of them all, come first in the common order.
 COUNTED_BELOW = -(2**63) + 2**62
+#: Hash cells in which all tokens are counted first. A cell with over twice the mean holds a very frequent one.
+CELLS = 4096
 #: Shingles in one block of a large group.
 BLOCK_SHINGLES = 1_000_000
 #: Additional tokens by which a prefix may grow.
@@ -61,31 +63,59 @@ def _least_overlap(size: np.ndarray | int, similarity: int) -> np.ndarray | int:
     return -(-similarity * size // 100)
 
 
-def _describe(batches: Iterator[pa.RecordBatch], shingle_words: int, similarity: int) -> Iterator[pa.RecordBatch]:
+def _count_cells(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
+    held = np.zeros(CELLS, np.int64)
+    for batch in batches:
+        for text in batch["text"]:
+            tokens = shingles(text.as_py(), shingle_words)
+            held += np.bincount(tokens[tokens < COUNTED_BELOW] & (CELLS - 1), minlength=CELLS)
+    cells = np.flatnonzero(held)
+    yield pa.record_batch([pa.array(cells), pa.array(held[cells])], ["cell", "held"])
+
+
+def _frequent_cells(docs: DataFrame, shingle_words: int) -> np.ndarray:
+    """For each cell, whether one of its tokens may be in a noticeable share of all sets."""
+    counts = docs.select("text").mapInArrow(lambda batches: _count_cells(batches, shingle_words), "cell long, held long")
+    held = np.zeros(CELLS, np.int64)
+    for cell, n in counts.groupBy("cell").agg(F.sum("held")).collect():  # at most CELLS rows
+        held[cell] = n
+    return held > 2 * held.mean()
+
+
+def _describe(batches: Iterator[pa.RecordBatch], shingle_words: int, similarity: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each text's set: its size and digest, the length of its prefix, the tokens to count and those that fill up the prefix if these are too few."""
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
             tokens = shingles(text.as_py(), shingle_words)
-            counted = int(np.searchsorted(tokens, COUNTED_BELOW))
+            late = frequent[tokens & (CELLS - 1)]
+            first = (tokens < COUNTED_BELOW) & ~late
+            counted, rest = tokens[first], tokens[~first]
             prefix = len(tokens) - _least_overlap(len(tokens), similarity) + 1
-            rows.append((doc_id, len(tokens), xxhash.xxh3_128_digest(tokens.tobytes()), counted, prefix, tokens[: max(counted, prefix)]))
+            fill = rest[np.argsort(late[~first], kind="stable")[: max(0, prefix - len(counted))]]
+            rows.append((doc_id, len(tokens), xxhash.xxh3_128_digest(tokens.tobytes()), prefix, counted, fill))
         columns = zip(*rows, strict=True) if rows else [()] * 6
-        kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
-        names = ["doc_id", "n_shingles", "set_key", "counted", "prefix", "tokens"]
+        kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+        names = ["doc_id", "n_shingles", "set_key", "prefix", "counted", "fill"]
         yield pa.record_batch([pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], names)
 
 
-def _groups(sets: DataFrame) -> DataFrame:
-    """``node, component`` of the sets that share a prefix token with another, directly or through others."""
-    tokens = sets.select("set_id", "counted", "prefix", F.explode("tokens").alias("token"))
-    held = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    own = Window.partitionBy("set_id")
-    order = own.orderBy(F.col("token") >= COUNTED_BELOW, "sets", "token")
-    rare = F.col("counted") - F.count(F.when(F.col("token") < COUNTED_BELOW, 1)).over(own)  # held by no other set, so first
-    placed = tokens.join(held, "token").withColumn("place", F.row_number().over(order) + rare)
-    shared = staged(placed.where("place <= prefix").select("token", "set_id"), "prefix-tokens")
-    first = shared.groupBy("token").agg(F.min("set_id").alias("first"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    return connected_components(shared.join(first, "token").select(F.col("set_id").alias("a"), F.col("first").alias("b")))
+def _groups(described: DataFrame, copies: DataFrame) -> DataFrame:
+    """``node, component`` of the sets that share a prefix token with another, directly or through others.
+
+    Documents in ``copies`` take part in the count of tokens only: leaving them out of it would move all tokens once more.
+    """
+    counted = described.select("doc_id", F.explode("counted").alias("token"))
+    held = counted.withColumn("sets", F.count(F.lit(1)).over(Window.partitionBy("token"))).where("sets > 1")
+    own = Window.partitionBy("doc_id")
+    late = held.withColumns({"place": F.row_number().over(own.orderBy("sets", "token")), "late": F.count(F.lit(1)).over(own)})
+    # Tokens that no other set holds come first. They need no place, but take one.
+    room = described.select("doc_id", (F.col("prefix") - F.size("counted")).alias("room"))
+    early = late.join(room, "doc_id").where(F.col("place") <= F.col("room") + F.col("late")).select("token", "doc_id")
+    prefixes = early.union(described.select(F.explode("fill"), "doc_id"))
+    shared = staged(prefixes.join(copies, "doc_id", "left_anti").select("token", "doc_id"), "prefix-tokens")
+    first = shared.groupBy("token").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    return connected_components(shared.join(first, "token").select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
 
 
 def find_links(sets: list[np.ndarray], blocks: np.ndarray, similarity: int) -> list[tuple[int, int]]:
@@ -153,18 +183,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
     Null and blank texts have no shingles and link with nothing. Rows repeated under one ``doc_id``
     count as one document, linked with whatever one of them is. An empty table gives no rows.
     """
+    frequent = _frequent_cells(docs, shingle_words)
     described = staged(
         docs.select("doc_id", "text").mapInArrow(
-            lambda batches: _describe(batches, shingle_words, similarity),
-            "doc_id long, n_shingles long, set_key binary, counted long, prefix long, tokens array<long>",
+            lambda batches: _describe(batches, shingle_words, similarity, frequent),
+            "doc_id long, n_shingles long, set_key binary, prefix long, counted array<long>, fill array<long>",
         ),
         "shingle-sets",
     )
-    sets = staged(
-        described.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("set_id"), F.count(F.lit(1)).alias("copies")), "equal-sets"
+    sets = described.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("set_id"), F.count(F.lit(1)).alias("copies"))
+    nodes = staged(
+        described.select("doc_id", "n_shingles", "set_key").join(sets.where("copies > 1"), "set_key", "left")
+        .select("doc_id", "n_shingles", F.coalesce("set_id", "doc_id").alias("node")),
+        "equal-sets",
     )
-    distinct = described.join(sets, (described["set_key"] == sets["set_key"]) & (F.col("doc_id") == F.col("set_id")))
-    groups = staged(_groups(distinct).join(described.select(F.col("doc_id").alias("node"), "n_shingles"), "node"), "near-groups")
+    groups = _groups(described, nodes.where("doc_id <> node").select("doc_id"))
+    groups = staged(groups.join(nodes.where("doc_id = node").select("node", "n_shingles"), "node"), "near-groups")
     blocks = groups.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     members = staged(groups.join(blocks, "component").select("node", "component", "blocks").distinct(), "near-members")
     texts = docs.select(F.col("doc_id").alias("node"), "text").join(members, "node")
@@ -178,13 +212,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
 
     links = dealt.groupBy("component", "low", "high").applyInArrow(linked_in, "a long, b long")
     linked = staged(connected_components(links), "near-components")
-    return (
-        described.select("doc_id", "n_shingles", "set_key")
-        .join(sets.where("copies > 1").select("set_key", "set_id"), "set_key", "left")
-        .withColumn("node", F.coalesce("set_id", "doc_id"))
-        .join(linked, "node", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
-    )
+    return nodes.join(linked, "node", "left").select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
