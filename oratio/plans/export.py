@@ -10,7 +10,7 @@ from oratio.plans.load import load_corpus, loaded_speeches
 from oratio.schema import CORRUPT, RAW, ROW_ID
 from oratio.session import work_dir
 from oratio.sources.catalog import create_namespace, publish_to_catalog, read_catalog_warehouse
-from oratio.sources.csv import read_csv_corpus
+from oratio.sources.csv import read_large_csv_corpus
 
 #: Tables beside the five of the warehouse: what was left out and why, and the load's counts.
 REJECTS, COUNTS = "rejects", "load_counts"
@@ -23,7 +23,7 @@ def load_csv_export(spark: SparkSession, csv_path: str, namespace: str, location
     and their values; the others only a ``reject_reason``. The table ``rejects`` also keeps the text of
     lines with too many or too few fields. Nothing is written if the input is missing, empty or lacks a column.
     """
-    corpus = read_csv_corpus(spark, csv_path)
+    corpus = read_large_csv_corpus(spark, csv_path)
     # Ids are generated once and written down, so that speeches, scores and rejects agree on them.
     corpus = pin(corpus.withColumn(ROW_ID, F.monotonically_increasing_id() + 1), work_dir(spark, "export"))
     result = load_corpus(spark, corpus, work_dir(spark, "export-warehouse"), RAW, stage=False)

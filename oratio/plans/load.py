@@ -44,7 +44,7 @@ from oratio.operators.joins import lookup_date, lookup_speaker_by_names, speaker
 from oratio.operators.keys import pin, with_speech_keys
 from oratio.schema import CALENDAR_END, CALENDAR_START, CORRUPT, EMOTIONS, PROPORTIONAL, RAW, ROW_ID, Profile
 from oratio.session import work_dir
-from oratio.sources.csv import read_csv_corpus
+from oratio.sources.csv import read_large_csv_corpus
 from oratio.sources.typed import read_typed_corpus
 from oratio.sources.warehouse import read_rejects, read_warehouse, table_path, write_table
 
@@ -224,7 +224,7 @@ def load_raw(spark: SparkSession, csv_path: str, warehouse_dir: str, verify: boo
     required column. Lines with a wrong number of fields are
     rejected with their reason and count as input rows.
     """
-    corpus = read_csv_corpus(spark, csv_path)
+    corpus = read_large_csv_corpus(spark, csv_path)
     return load_corpus(spark, corpus, warehouse_dir, RAW, stage=True, verify=verify)
 
 

@@ -6,9 +6,8 @@ doubled quotes, line breaks, backslashes and surrounding blanks; all of them
 survive unchanged. Lines with too many or too few fields are kept apart as
 malformed lines instead of being silently cut or padded.
 
-A quoted field may span lines, so one file is read by one task; a large
-corpus should therefore arrive as many files, and loads stage it to Parquet
-once so every later step is split and column-pruned.
+A quoted field may span lines. :func:`read_csv_corpus` therefore reads each file in one
+task; :func:`read_large_csv_corpus` reads one file in many and gives the same rows.
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ from pyspark.sql import types as T
 from oratio.functions.missing import null_if_missing
 from oratio.operators.conform import MissingColumnsError
 from oratio.schema import CORRUPT, REQUIRED_COLUMNS, ROW_ID
+from oratio.sources.csv_records import csv_records
 
 # Reader options for RFC 4180 files: a quote inside a quoted field is doubled.
 CSV_OPTIONS = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
@@ -49,23 +49,26 @@ def header_columns(spark: SparkSession, path: str) -> list[str]:
     return columns
 
 
-def read_csv_corpus(spark: SparkSession, path: str, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
-    """Read the corpus with every column of its header, text except ``row_id``.
-
-    Fails before reading any row when the input is missing, empty or lacks a
-    required column. The result keeps a ``_corrupt_record`` column that is
-    non-NULL on lines with a wrong number of fields (see :func:`malformed_lines`).
-    """
+def _corpus_schema(spark: SparkSession, path: str, required: Sequence[str]) -> T.StructType:
     columns = header_columns(spark, path)
     missing = missing_columns_of(columns, required)
     if missing:
         raise MissingColumnsError(missing)
-    schema = T.StructType(
+    return T.StructType(
         [T.StructField(c, T.LongType() if c == ROW_ID else T.StringType()) for c in columns]
         + [T.StructField(CORRUPT, T.StringType())]
     )
+
+
+def read_csv_corpus(spark: SparkSession, path: str, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
+    """Read the corpus with every column of its header, text except ``row_id``.
+
+    Fails before reading any row when the input is missing, empty or lacks a
+    required column. The result keeps a ``_corrupt_record`` column that is
+    non-NULL on lines with a wrong number of fields (see :func:`malformed_lines`).
+    """
     return (
-        spark.read.schema(schema)
+        spark.read.schema(_corpus_schema(spark, path, required))
         .options(**CSV_OPTIONS)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
@@ -75,6 +78,20 @@ def read_csv_corpus(spark: SparkSession, path: str, required: Sequence[str] = RE
     )
 
 
+def read_large_csv_corpus(spark: SparkSession, path: str, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
+    """As :func:`read_csv_corpus`, with every file read by as many tasks as its size asks for.
+
+    The files are read at once and their records kept as Parquet under the shared folder. A
+    file whose header differs from the first one's fails the job that reads its rows.
+    """
+    schema = _corpus_schema(spark, path, required)
+    names = ",".join(c for c in schema.names if c != CORRUPT)
+    header = F.replace("record", F.lit('"'), F.lit("")) == names.replace('"', "")
+    data = csv_records(spark, path).where(~F.col("first") | F.assert_true(header, F.concat(F.lit("unexpected header: "), "record")).isNotNull())
+    options = {**CSV_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+    return data.select(F.from_csv("record", schema.toDDL(), options).alias("row")).select("row.*")
+
+
 def missing_columns_of(columns: Sequence[str], required: Sequence[str]) -> list[str]:
     present = set(columns)
     return [c for c in required if c not in present]
@@ -115,7 +132,7 @@ def scan_csv_corpus(spark: SparkSession, path: str, required: Sequence[str] = RE
     One row per well-formed line, with all header columns; ``row_id`` as
     long, everything else text.
     """
-    corpus = well_formed(read_csv_corpus(spark, path, required))
+    corpus = well_formed(read_large_csv_corpus(spark, path, required))
     return corpus.select(
         *[F.col(c) if c == ROW_ID else null_if_missing(F.col(c)).alias(c) for c in corpus.columns]
     )
@@ -132,6 +149,7 @@ __all__ = [
     "malformed_lines",
     "missing_columns_of",
     "read_csv_corpus",
+    "read_large_csv_corpus",
     "scan_csv_corpus",
     "well_formed",
 ]
