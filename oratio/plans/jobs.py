@@ -19,7 +19,7 @@ from oratio.operators.classify import accepted_rows, classify_typed, classify_wr
 from oratio.operators.conform import conform_columns
 from oratio.operators.keys import assign_dense_ids, pin, with_speech_keys
 from oratio.operators.ranking import top_k
-from oratio.plans import incremental, load, merge_speakers, reports, trends
+from oratio.plans import breaks, confidence, estimates, incremental, load, membership, merge_speakers, repair, reports, speakers, trends
 from oratio.schema import EMOTIONS, PROPORTIONAL, RAW
 from oratio.session import work_dir
 from oratio.sources.warehouse import read_exported_warehouse, read_table
@@ -342,8 +342,48 @@ def merge_speaker_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_speakers.merge_speaker_variants(_wh(spark, tables_dir), work_dir(spark, "merged-speakers"))
 
 
+def party_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which party each speaker of the written corpus belonged to and when; every speech's period is written to a table."""
+    return membership.trace_membership(_clean_written(spark, tables_dir), work_dir(spark, "speech-periods"))
+
+
+def load_partyless_speeches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the written corpus together with the speeches that only lack a party, and return those."""
+    return membership.load_with_found_parties(spark, _written_corpus(spark, tables_dir), work_dir(spark, "warehouse-found-parties"))
+
+
+def tone_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The days on which each party's tone changed, and its tone between them."""
+    return breaks.tone_breaks(_clean_typed(spark, tables_dir))
+
+
+def similar_speakers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every speaker of the typed corpus the five others closest in tone."""
+    return speakers.similar_speakers(_clean_typed(spark, tables_dir))
+
+
+def misspelt_speakers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of speaker names in the written corpus that differ by one character."""
+    return speakers.misspelt_speakers(_written_corpus(spark, tables_dir))
+
+
+def ranking_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The speakers of the ten emotion rankings and how sure their places are."""
+    return confidence.ranking_confidence(_wh(spark, tables_dir))
+
+
+def repair_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A mended copy of the warehouse, whose speeches are returned with their scores."""
+    return repair.repair_warehouse(_wh(spark, tables_dir), work_dir(spark, "warehouse-repaired"))
+
+
 # Estimates.
 
+def score_unscored_speeches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated scores of typed speeches without any, and of every tenth, which isn't learned from."""
+    return estimates.estimate_scores(_typed_corpus(spark, tables_dir), F.pmod("row_id", F.lit(10)) != 0)
+
+
 def approx_top_speakers_by_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated ten most active speakers, in one bounded-memory pass."""
     return sketches.approx_top_speakers(_wh(spark, tables_dir))
