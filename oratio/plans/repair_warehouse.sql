@@ -8,11 +8,11 @@ speakers AS (SELECT id, CASE WHEN party IS NULL THEN id ELSE MIN(id) OVER (PARTI
 days AS (SELECT id, MIN(id) OVER (PARTITION BY date) AS kept FROM wh_date_dim),
 scores AS (
   SELECT id,
-    CASE WHEN anger IS NULL OR isnan(anger) THEN 0 ELSE anger END AS anger,
-    CASE WHEN disgust IS NULL OR isnan(disgust) THEN 0 ELSE disgust END AS disgust,
-    CASE WHEN fear IS NULL OR isnan(fear) THEN 0 ELSE fear END AS fear,
-    CASE WHEN joy IS NULL OR isnan(joy) THEN 0 ELSE joy END AS joy,
-    CASE WHEN sadness IS NULL OR isnan(sadness) THEN 0 ELSE sadness END AS sadness
+    CASE WHEN anger IS NULL OR CAST(anger AS VARCHAR) = 'nan' THEN 0 ELSE anger END AS anger,
+    CASE WHEN disgust IS NULL OR CAST(disgust AS VARCHAR) = 'nan' THEN 0 ELSE disgust END AS disgust,
+    CASE WHEN fear IS NULL OR CAST(fear AS VARCHAR) = 'nan' THEN 0 ELSE fear END AS fear,
+    CASE WHEN joy IS NULL OR CAST(joy AS VARCHAR) = 'nan' THEN 0 ELSE joy END AS joy,
+    CASE WHEN sadness IS NULL OR CAST(sadness AS VARCHAR) = 'nan' THEN 0 ELSE sadness END AS sadness
   FROM wh_nrc_encoding
 )
 SELECT s.id, speakers.kept AS speaker, days.kept AS speech_date, s.text, scores.id AS nrc_encoding,
