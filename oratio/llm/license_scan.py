@@ -88,6 +88,9 @@ LICENSES = [
 
 #: "GPLv2" and "GPL3" are as usual as "GPL version 2".
 VERSION = r"(?: ?(?:v(?:ersion)? ?)?\d(?: \d)?)?(?: only| or later)?"
+#: Names that are ordinary words or products count only with a grant, an identifier line or a version.
+ORDINARY = {"artistic", "elastic", "openssl", "php", "postgresql", "python", "ruby", "x11"}
+A_VERSION = r" ?(?:v(?:ersion)? ?)?\d(?: \d)?(?: only| or later)?"
 GRANT = r"(?:licensed|released|distributed|published|available) under (?:the )?(?:terms of (?:the )?)?"
 #: How a licence is stated by an identifier or by a name, with the score of a detection, surest first.
 ID_FORMS = [
@@ -114,12 +117,18 @@ def _keyword(name: str) -> str:
     return max(re.findall(r"[a-z0-9]+", re.sub(r"\(\?:[^()]*\)\??|\w* \?\w*", " ", name)), key=len)
 
 
+def _sure(label: str, form: str) -> str:
+    """``form``, with a version required where the licence's name alone says too little."""
+    weak = label in ORDINARY and not form.startswith((GRANT, "spdx"))
+    return form.replace(VERSION, A_VERSION) if weak else form
+
+
 @cache
 def signature_rules() -> tuple[Rule, ...]:
     """Every wording, and every form of every licence: surest first, then in the order of the lists."""
     rules = [Rule(label, " ".join(w.split()[:KEY_WORDS]), w, 1.0) for label, w in WORDINGS]
-    rules += [Rule(label, _keyword(i), form.format(i), score) for score, form in ID_FORMS for label, _, i in LICENSES]
-    rules += [Rule(label, _keyword(n), form.format(n), score) for score, form in NAME_FORMS for label, names, _ in LICENSES for n in names]
+    rules += [Rule(label, _keyword(i), _sure(label, form).format(i), score) for score, form in ID_FORMS for label, _, i in LICENSES]
+    rules += [Rule(label, _keyword(n), _sure(label, form).format(n), score) for score, form in NAME_FORMS for label, names, _ in LICENSES for n in names]
     return tuple(sorted(rules, key=lambda r: -r.score))
 
 

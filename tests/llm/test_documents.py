@@ -197,6 +197,16 @@ def test_license_versions_and_line_breaks(spark):
     assert {r.text: [d.label for d in r._detections] for r in found} == {t: [label] for t, label in texts.items()}
 
 
+def test_ordinary_words_beside_license(spark):
+    # Made-up sentences; the first four speak of no software licence.
+    texts = {
+        "My python license plate": [], "the elastic license office": [], "a driver license php developer": [], "an artistic licence": [],
+        "licensed under the Python license": ["python"], "Elastic License 2.0": ["elastic"], "License: PHP 3.01": ["php"], "SPDX-License-Identifier: Ruby": ["ruby"],
+    }
+    found = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.text: [d.label for d in r._detections] for r in found} == texts
+
+
 def test_license_texts_need_no_name(spark):
     bsd = """Redistribution and use in source and binary forms, with or without
  * modification, are permitted provided that the following conditions are met:
