@@ -10,6 +10,7 @@ length is a sum over its bytes of numbers that can be worked out beforehand.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -18,7 +19,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oratio.llm.common import read_table
+from oratio.llm.common import ranges, read_table
 
 #: Bytes of context at most.
 ORDER = 3
@@ -70,31 +71,70 @@ def learn_languages(docs: DataFrame, max_training: int = MAX_TRAINING) -> dict[s
     return {r["lang"]: (np.array([x["run"] for x in r["runs"]], np.int64), np.array([x["n"] for x in r["runs"]], np.int64)) for r in sorted(found)}
 
 
-def code_lengths(runs: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """Bits for the last symbol of every possible run after those before it.
+def _shared_out(counts: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each context's row of counts: every symbol's chance, and what an unseen one's chance in the shorter context is multiplied by."""
+    total, different = counts.sum(1, keepdims=True), (counts > 0).sum(1, keepdims=True)
+    unseen = np.where(counts > 0, 0, shorter)
+    left = unseen.sum(1, keepdims=True)
+    # Where every symbol was seen nothing is left to share, and the counts alone decide.
+    escape = np.where(left > 0, different, 0)
+    known = np.maximum(total + escape, 1)
+    passed_on = np.where(total > 0, escape / (known * np.maximum(left, 1e-300)), 1.0)
+    return counts / known + unseen * passed_on, passed_on
+
+
+@dataclass
+class CodeLengths:
+    """A language's bits for the last symbol of a run: those of the shorter run and its context, unless the whole run was seen.
 
     In a context seen ``t`` times with ``d`` different symbols, a symbol seen ``c`` times gets ``c / (t + d)``.
     The others share ``d / (t + d)`` in proportion to what the next shorter context gives them.
+    Only runs that were seen take up memory at full length.
     """
-    counts = np.zeros(SYMBOLS ** (ORDER + 1))
-    counts[runs] = n
+
+    shorter: np.ndarray
+    context: np.ndarray
+    seen: np.ndarray
+    saved: np.ndarray
+
+
+def code_lengths(runs: np.ndarray, n: np.ndarray) -> CodeLengths:
     chance = np.full((1, SYMBOLS), 1 / SYMBOLS)
-    for order in range(ORDER + 1):
-        seen = counts.reshape(-1, SYMBOLS ** (order + 1)).sum(0).reshape(-1, SYMBOLS)
-        shorter = np.tile(chance, (len(seen) // len(chance), 1))
-        total, different = seen.sum(1, keepdims=True), (seen > 0).sum(1, keepdims=True)
-        unseen = np.where(seen > 0, 0, shorter)
-        left = unseen.sum(1, keepdims=True)
-        # Where every symbol was seen nothing is left to share, and the counts alone decide.
-        escape = np.where(left > 0, different, 0)
-        known = np.maximum(total + escape, 1)
-        chance = np.where(total > 0, seen / known + unseen * escape / (known * np.maximum(left, 1e-300)), shorter)
-    return -np.log2(chance).astype(np.float32).ravel()
+    for order in range(ORDER):
+        counts = np.bincount(runs % SYMBOLS ** (order + 1), n, SYMBOLS ** (order + 1)).reshape(-1, SYMBOLS)
+        chance, _ = _shared_out(counts, np.tile(chance, (len(counts) // len(chance), 1)))
+    shorter = -np.log2(chance).astype(np.float32).ravel()
+    context = np.zeros(SYMBOLS**ORDER, np.float32)
+    held, row = np.unique(runs // SYMBOLS, return_inverse=True)
+    counts = np.zeros((len(held), SYMBOLS))
+    counts[row, runs % SYMBOLS] = n
+    full, passed_on = _shared_out(counts, chance[held % SYMBOLS ** (ORDER - 1)])
+    context[held] = -np.log2(np.maximum(passed_on[:, 0], 1e-300))
+    bits = -np.log2(full[row, runs % SYMBOLS])
+    return CodeLengths(shorter, context, runs, (bits - shorter[runs % SYMBOLS**ORDER] - context[runs // SYMBOLS]).astype(np.float32))
+
+
+class Tables:
+    """The code lengths of all languages, side by side."""
+
+    def __init__(self, models: list[CodeLengths]):
+        self.shorter, self.context = (np.stack([getattr(m, part) for m in models], axis=1) for part in ("shorter", "context"))
+        runs = np.concatenate([m.seen for m in models])
+        order = np.argsort(runs, kind="stable")
+        self.language = np.repeat(np.arange(len(models), dtype=np.int16), [len(m.seen) for m in models])[order]
+        self.saved = np.concatenate([m.saved for m in models])[order]
+        self.begin = np.concatenate(([0], np.cumsum(np.bincount(runs, minlength=SYMBOLS ** (ORDER + 1))))).astype(np.int32)
+
+    def bits(self, runs: np.ndarray) -> np.ndarray:
+        """The whole code length of a text's runs in each language."""
+        total = self.shorter[runs % SYMBOLS**ORDER].sum(0, dtype=np.float64) + self.context[runs // SYMBOLS].sum(0, dtype=np.float64)
+        at = ranges(self.begin[runs], self.begin[runs + 1])
+        return total + np.bincount(self.language[at], self.saved[at], len(total))
 
 
 @lru_cache(maxsize=1)
-def _tables(model_id: str, model) -> np.ndarray:
-    return np.stack([code_lengths(*m) for m in model.value.values()], axis=1)
+def _tables(model_id: str, model) -> Tables:
+    return Tables([code_lengths(*m) for m in model.value.values()])
 
 
 def identify_languages(docs: DataFrame, model: dict[str, tuple[np.ndarray, np.ndarray]]) -> DataFrame:
@@ -119,7 +159,7 @@ def identify_languages(docs: DataFrame, model: dict[str, tuple[np.ndarray, np.nd
                     continue
                 bits = np.zeros(len(languages))
                 for at in range(0, len(text), CHUNK):
-                    bits += table[_contexts(text[at : at + CHUNK])].sum(0, dtype=np.float64)
+                    bits += table.bits(_contexts(text[at : at + CHUNK]))
                 belief = np.exp2(np.maximum(bits.min() - bits, -1000))
                 best.append(languages[int(bits.argmin())])
                 score.append(float(1 / belief.sum()))
