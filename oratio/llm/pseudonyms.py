@@ -19,15 +19,35 @@ from oratio.llm.common import read_table
 ROUNDS = 8
 #: Session setting with the secret key.
 KEY_SETTING = "spark.oratio.pseudonymKey"
-#: Used where no key is set; pseudonyms made with it hide nothing from readers of this file.
-OPEN_KEY = "no key set"
 
-_DAY = "|".join(rf"\d{{4}}{c}\d{{1,2}}{c}\d{{1,2}}|\d{{1,2}}{c}\d{{1,2}}{c}\d{{4}}" for c in ("-", "/", r"\."))
+_DAY = "|".join(rf"\d{{4}}{c}\d{{1,2}}{c}\d{{1,2}}|\d{{1,2}}{c}\d{{1,2}}{c}{year}" for c, year in (("-", r"\d{4}"), ("/", r"(?:\d{4}|\d{2})"), (r"\.", r"(?:\d{4}|\d{2})")))
+#: The months in English, German, French and Spanish.
+MONTHS = """
+january february march april may june july august september october november december
+januar februar märz april mai juni juli august september oktober november dezember
+janvier février mars avril mai juin juillet août septembre octobre novembre décembre
+enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre
+""".split()
+_MONTH = f"(?i:{'|'.join(sorted(set(MONTHS), key=lambda m: (-len(m), m)))})"
+_NAMED_DAY = rf"\d{{1,2}}(?:\.|st|nd|rd|th)? (?:de |of )?{_MONTH}(?:,| de)? \d{{4}}|{_MONTH} \d{{1,2}}(?:st|nd|rd|th)?,? \d{{4}}"
+_HEX = "[0-9a-fA-F]{1,4}"
+#: Two-digit years up to this one belong to the present century.
+LAST_SHORT_YEAR = 29
+#: Domains that many share or that name nobody; others may hold a name and are replaced too.
+OPEN_DOMAINS = """
+example.com example.net example.org gmail.com googlemail.com outlook.com hotmail.com live.com yahoo.com icloud.com aol.com
+gmx.de gmx.net web.de t-online.de orange.fr free.fr laposte.net proton.me protonmail.com
+""".split()
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 #: What is looked for, first match first. Every pattern takes bounded time from any position.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
     "address": rf"(?<![\w.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)",
+    "address6": rf"(?<![\w:])(?:(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{1,6}}(?::{_HEX}){{1,6}})(?![\w:])",
+    "account": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
+    "access": r"(?<!\w)(?:(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36})(?!\w)",
+    "named_date": rf"(?<![\w.-])(?:{_NAMED_DAY})(?!\w)",
+    "plain_phone": r"(?<![\w.,-])[2-9]\d{9}(?![\w-]|[.,]\d)(?![ -]\d{4})",
     "phone": r"(?<!\w)\+?\d{0,3}[ .-]?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\w-])\d{3}[-.]\d{3}[-.]\d{4}(?![\w-])",
     "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "date": rf"(?<![\w-])(?<!\d[./])(?:{_DAY})(?![\w-]|[./]\d)",
@@ -39,7 +59,8 @@ PATTERNS["cards"] = rf"(?<![\w.-])(?=\d(?:[ -]?\d){{12}}){_GROUP}(?:[ -](?!{'|'.
 ANY = "|".join(PATTERNS.values())
 #: Days from the first of January 1900 among which dates are permuted, to the middle of 2079.
 FIRST_DAY, DAYS = "1900-01-01", 65536
-#: Dates with the month first are permuted until the day can't be taken for a month; more than these tries are never needed.
+#: Days after the twelfth are permuted until another such day comes, and so are the others. A date with the month first
+#: then stays one, in whatever format its day is written. More than these tries are never needed.
 TRIES = 40
 #: Symbols permuted together; longer values are permuted part by part.
 PART = 18
@@ -167,24 +188,38 @@ def _parted_at_cards(row: Column) -> Column:
     return _with(F.regexp_extract_all(row, F.lit(r"[ -]?\d+"), F.lit(0)), cut)
 
 
-def _date(value: Column, key: str) -> Column:
-    """The pseudonym of a date, written like it, or the date itself if no such day exists or lies in the permuted range.
-
-    The year comes first or last and has four digits. Where it comes last, the day is taken to come
-    before the month if that gives a date, else after it.
-    """
+def _new_day(date: Column, key: str) -> Column:
+    """The pseudonym of a day, or NULL if it lies outside the permuted range."""
     first_day = F.lit(FIRST_DAY).cast("date")
 
-    def read(year: Column, month: Column, day: Column) -> Column:
-        return F.try_to_date(F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0")), "yyyy-MM-dd")
-
     def permuted(day: Column) -> Column:
         halves = _permute(F.floor(day / 256), day % 256, F.lit(DAYS // 256), F.lit(256), F.lit("date"), key)
         return _with(halves, lambda h: (h["left"] * 256 + h["right"]).cast("int"))
 
+    def late(day: Column) -> Column:
+        return F.day(F.date_add(first_day, day)) > 12
+
+    def replaced(day: Column) -> Column:
+        clear = F.aggregate(F.sequence(F.lit(1), F.lit(TRIES)), permuted(day), lambda d, _: F.when(late(d) != late(day), permuted(d)).otherwise(d))
+        return F.when(day.between(0, DAYS - 1), F.date_add(first_day, clear))
+
+    return _with(F.datediff(date, first_day), replaced)
+
+
+def _read_date(year: Column, month: Column, day: Column) -> Column:
+    century = F.when(F.length(year) == 4, F.lit("")).when(year.cast("int") <= LAST_SHORT_YEAR, F.lit("20")).otherwise(F.lit("19"))
+    return F.try_to_date(F.concat_ws("-", F.concat(century, year), F.lpad(month, 2, "0"), F.lpad(day, 2, "0")), "yyyy-MM-dd")
+
+
+def _date(value: Column, key: str) -> Column:
+    """The pseudonym of a date, written like it, or the date itself if no such day exists or lies in the permuted range.
+
+    Where the year comes last, the day is taken to come before the month if that gives a date, else after it.
+    """
+
     def write(new: Column, order: Column) -> Column:
         short, sign = value.rlike(r"(?<!\d)\d(?!\d)"), F.regexp_extract(value, "[-/.]", 0)
-        year = F.date_format(new, "yyyy")
+        year = F.when(value.rlike(r"\d{4}"), F.date_format(new, "yyyy")).otherwise(F.date_format(new, "yy"))
         month, day = (F.when(short, F.date_format(new, c)).otherwise(F.date_format(new, c + c)) for c in "Md")
         return (
             F.when(order == "year", F.concat(year, sign, month, sign, day))
@@ -192,24 +227,58 @@ def _date(value: Column, key: str) -> Column:
             .otherwise(F.concat(month, sign, day, sign, year))
         )
 
-    def replaced(found: Column) -> Column:
-        day = F.datediff(found["date"], first_day)
-        clear = F.aggregate(F.sequence(F.lit(1), F.lit(TRIES)), permuted(day), lambda d, _: F.when(F.day(F.date_add(first_day, d)) <= 12, permuted(d)).otherwise(d))
-        new = _with(F.when(found["order"] == "month", clear).otherwise(permuted(day)), lambda d: write(F.date_add(first_day, d), found["order"]))
-        return F.when(day.between(0, DAYS - 1), new).otherwise(value)
-
     parts = F.split(value, "[-/.]")
-    day_led = read(parts[2], parts[1], parts[0])
+    day_led = _read_date(parts[2], parts[1], parts[0])
     order = F.when(F.length(parts[0]) == 4, "year").when(day_led.isNotNull(), "day").otherwise("month")
-    date = F.when(F.length(parts[0]) == 4, read(parts[0], parts[1], parts[2])).otherwise(F.coalesce(day_led, read(parts[2], parts[0], parts[1])))
-    return _with(F.struct(date.alias("date"), order.alias("order")), replaced)
+    date = F.when(F.length(parts[0]) == 4, _read_date(parts[0], parts[1], parts[2])).otherwise(F.coalesce(day_led, _read_date(parts[2], parts[0], parts[1])))
+    new = F.struct(_new_day(date, key).alias("date"), order.alias("order"))
+    return _with(new, lambda n: F.when(n["date"].isNotNull(), write(n["date"], n["order"])).otherwise(value))
+
+
+def _named_date(value: Column, key: str) -> Column:
+    """As :func:`_date` for a date whose month is written out; its name stays in the same language."""
+    name = F.regexp_extract(value, _MONTH, 0)
+    place = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.lower(name)).cast("int") - 1
+    day, year = F.regexp_extract(value, r"(?<!\d)\d{1,2}(?!\d)", 0), F.regexp_extract(value, r"\d{4}", 0)
+
+    def write(new: Column) -> Column:
+        month = F.get(F.array(*[F.lit(m) for m in MONTHS]), (F.floor(place / 12) * 12 + F.month(new) - 1).cast("int"))
+        month = F.when(F.left(name, F.lit(1)) == F.upper(F.left(name, F.lit(1))), F.initcap(month)).otherwise(month)
+        numbers = F.regexp_replace(F.regexp_replace(value, F.lit(r"\d{4}"), F.date_format(new, "yyyy")), F.lit(r"(?<!\d)\d{1,2}(?!\d)"), F.date_format(new, "d"))
+        return F.when(new.isNull(), value).otherwise(F.regexp_replace(numbers, F.lit(_MONTH), month))
+
+    return _with(_new_day(_read_date(year, (place % 12 + 1).cast("string"), day), key), write)
+
+
+def _rest_of_97(written: Column) -> Column:
+    """What is left of an account number, letters read as 10 to 35, when it is divided by 97."""
+
+    def step(left: Column, char: Column) -> Column:
+        code = F.ascii(char)
+        return F.when(code < 58, (left * 10 + code - 48) % 97).otherwise((left * 100 + code - 55) % 97)
+
+    return F.aggregate(F.split(written, ""), F.lit(0), step)
+
+
+def _account(value: Column, key: str) -> Column:
+    """Another valid account number of the same country, bank code letters and length, if this one is valid."""
+    head, tail = F.left(value, F.lit(2)), F.substr(value, F.lit(5))
+    digits = F.regexp_replace(tail, "[^0-9]", "")
+
+    def whole(new_tail: Column) -> Column:
+        check = F.lit(98) - _rest_of_97(F.concat(F.replace(new_tail, F.lit(" "), F.lit("")), head, F.lit("00")))
+        return F.concat(head, F.lpad(check.cast("string"), 2, "0"), new_tail)
+
+    new = _with(_with(_permute_symbols(digits, 10, "account", key), lambda s: _written_like(tail, s, "[^0-9]")), whole)
+    valid = _rest_of_97(F.concat(F.replace(tail, F.lit(" "), F.lit("")), F.left(value, F.lit(4)))) == 1
+    return F.when(valid, new).otherwise(value)
 
 
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one match of ``ANY``, or the match itself where it fails its check.
 
     Card numbers must pass their checksum and keep it; other numbers beside them stay. Dates must exist and lie within the permuted
-    range. Of an e-mail address, the part before the @ changes.
+    range. An e-mail address keeps its domain only if that is one of ``OPEN_DOMAINS`` or belongs to it.
     """
     digits = F.regexp_replace(value, "[^0-9]", "")
     numbers = _with(_permute_symbols(digits, 10, "number", key), lambda s: _written_like(value, s, "[^0-9]"))
@@ -221,13 +290,19 @@ def pseudonym(value: Column, key: str) -> Column:
         return F.when(_is_card(own), new).otherwise(part)
 
     cards = F.array_join(F.transform(_parted_at_cards(value), card), "")
-    name = F.substring_index(value, "@", 1)
-    letters = F.lower(F.regexp_replace(name, "[^A-Za-z0-9]", ""))
-    email = F.concat(
-        _with(_permute_symbols(letters, 36, "email", key), lambda s: _written_like(name, s, "[^A-Za-z0-9]")),
-        F.lit("@"),
-        F.substring_index(value, "@", -1),
-    )
+
+    def letters(text: Column, kind: str) -> Column:
+        own = F.lower(F.regexp_replace(text, "[^A-Za-z0-9]", ""))
+        return _with(_permute_symbols(own, 36, kind, key), lambda s: _written_like(text, s, "[^A-Za-z0-9]"))
+
+    domain = F.substring_index(value, "@", -1)
+    own_domain = F.regexp_extract(domain, r"^(.*)(\.[^.]*)$", 1)
+    is_open = F.lower(domain).rlike(rf"(?:^|\.)(?:{'|'.join(OPEN_DOMAINS).replace('.', '[.]')})$")
+    new_domain = F.when(is_open, domain).otherwise(F.concat(letters(F.lower(own_domain), "domain"), F.regexp_extract(domain, r"\.[^.]*$", 0)))
+    email = F.concat(letters(F.substring_index(value, "@", 1), "email"), F.lit("@"), new_domain)
+    prefix = F.left(value, F.lit(4))
+    access = F.concat(prefix, F.when(prefix.startswith("gh"), letters(F.substr(value, F.lit(5)), "access")).otherwise(F.upper(letters(F.substr(value, F.lit(5)), "access"))))
+    address6 = _with(_permute_symbols(F.lower(F.replace(value, F.lit(":"), F.lit(""))), 16, "address6", key), lambda s: _written_like(value, s, ":"))
     octets = F.transform(F.split(value, r"\."), lambda o: o.cast("long"))
     size = F.lit(65536)
     address = _with(
@@ -239,8 +314,12 @@ def pseudonym(value: Column, key: str) -> Column:
         F.when(value.contains("@"), email)
         .when(value.rlike(r"^\d+\.\d+\.\d+\.\d+$"), address)
         .when(value.rlike(f"^(?:{_DAY})$"), _date(value, key))
+        .when(value.rlike(f"^(?:{_NAMED_DAY})$"), _named_date(value, key))
+        .when(value.rlike("^(?:AKIA|ASIA|gh[pousr]_)"), access)
+        .when(value.rlike("^[A-Z]{2}"), _account(value, key))
+        .when(value.contains(":"), address6)
         .when(value.rlike("^[0-9a-fA-F]{24,}$"), secret)
-        .when(value.rlike(r"^\d+(?:[ -]\d+)*$") & ~value.rlike(r"^\d{3}-(?:\d{2}|\d{3})-\d{4}$"), cards)
+        .when(value.rlike(r"^\d+(?:[ -]\d+)*$") & ~value.rlike(r"^(?:\d{3}-(?:\d{2}|\d{3})-\d{4}|\d{10})$"), cards)
         .otherwise(numbers)
     )
 
@@ -262,6 +341,8 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
 
 
 def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents with personal data replaced, under the session's key."""
-    key = spark.conf.get(KEY_SETTING, OPEN_KEY)
+    """All documents with personal data replaced, under the session's key; fails if none is set."""
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        raise RuntimeError(f"{KEY_SETTING} is not set; without a secret key anyone could undo the pseudonyms")
     return pseudonymize(read_table(spark, folder, "documents"), key).withColumnRenamed("_replaced", "n_replaced")
