@@ -47,9 +47,14 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield stars(held)
 
 
+def contracted_in_place(edges: DataFrame) -> DataFrame:
+    """Fewer edges that connect the same nodes, without a shuffle; nodes with nothing but self-loops go."""
+    return edges.select("a", "b").mapInArrow(_contract, "a long, b long")
+
+
 def _contracted(edges: DataFrame, tasks: int) -> DataFrame:
     """``edges`` contracted where they lie, then dealt out and contracted once more."""
-    return staged(edges.mapInArrow(_contract, "a long, b long").repartition(tasks).mapInArrow(_contract, "a long, b long"), "stars")
+    return staged(contracted_in_place(contracted_in_place(edges).repartition(tasks)), "stars")
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oratio.llm.common import ranges, read_table, staged
-from oratio.llm.components import connected_components
+from oratio.llm.components import connected_components, contracted_in_place
 
 #: Words in a shingle, where no other number is given.
 SHINGLE_WORDS = 4
@@ -35,6 +35,8 @@ SIMILARITY = 85
 COUNTED_BELOW = -(2**63) + 2**62
 #: Hash cells in which all tokens are counted first. A cell with over twice the mean holds a very frequent one.
 CELLS = 4096
+#: Bits of the bitmap that marks documents which may have a near duplicate: 8 MB.
+MARKS = 2**26
 #: Shingles in one block of a large group.
 BLOCK_SHINGLES = 1_000_000
 #: Additional tokens by which a prefix may grow.
@@ -111,11 +113,36 @@ def _groups(described: DataFrame, copies: DataFrame) -> DataFrame:
     late = held.withColumns({"place": F.row_number().over(own.orderBy("sets", "token")), "late": F.count(F.lit(1)).over(own)})
     # Tokens that no other set holds come first. They need no place, but take one.
     room = described.select("doc_id", (F.col("prefix") - F.size("counted")).alias("room"))
-    early = late.join(room, "doc_id").where(F.col("place") <= F.col("room") + F.col("late")).select("token", "doc_id")
-    prefixes = early.union(described.select(F.explode("fill"), "doc_id"))
-    shared = staged(prefixes.join(copies, "doc_id", "left_anti").select("token", "doc_id"), "prefix-tokens")
-    first = shared.groupBy("token").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    return connected_components(shared.join(first, "token").select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
+    early = late.join(room, "doc_id").where(F.col("place") <= F.col("room") + F.col("late"))
+    early = early.join(copies, "doc_id", "left_anti").select("token", "doc_id")
+    # No counted token is in a noticeable share of all sets, so one task can link each set with the one before it.
+    chained = early.select(F.col("doc_id").alias("a"), F.lag("doc_id").over(Window.partitionBy("token").orderBy("doc_id")).alias("b"))
+    links = staged(contracted_in_place(chained.where("b IS NOT NULL")), "prefix-links")
+    fill = described.where("size(fill) > 0").select("doc_id", "fill").join(copies, "doc_id", "left_anti").select("doc_id", F.explode("fill").alias("token"))
+    fill = staged(fill, "prefix-fill")
+    first = fill.groupBy("token").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    more = contracted_in_place(fill.join(first, "token").select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
+    return connected_components(links.union(more))
+
+
+def _only_listed(texts: DataFrame, listed: DataFrame) -> DataFrame:
+    """``texts`` without most rows whose ``node`` isn't in ``listed``, so that these needn't be shuffled in a join.
+
+    The nodes' hashes are marked in a bitmap of fixed size. With very many nodes it fills up and lets more rows pass, but never drops one of them.
+    """
+    bit = (F.pmod(F.xxhash64("node"), F.lit(MARKS)) + 1).alias("bit")
+    marked = listed.select(bit).groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+    marks = np.zeros(MARKS // 8, np.uint8)
+    for bucket, bits in marked.collect():  # at most MARKS bits
+        part = np.frombuffer(bits, np.uint8)
+        marks[(bucket - 1) * len(part) : bucket * len(part)] = part
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch["bit"].to_numpy() - 1
+            yield batch.filter(pa.array((marks[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)).select(["node", "text"])
+
+    return texts.select("node", "text", bit).mapInArrow(keep, "node long, text string")
 
 
 def find_links(sets: list[np.ndarray], blocks: np.ndarray, similarity: int) -> list[tuple[int, int]]:
@@ -201,7 +228,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
     groups = staged(groups.join(nodes.where("doc_id = node").select("node", "n_shingles"), "node"), "near-groups")
     blocks = groups.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     members = staged(groups.join(blocks, "component").select("node", "component", "blocks").distinct(), "near-members")
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(members, "node")
+    texts = _only_listed(docs.select(F.col("doc_id").alias("node"), "text"), members).join(members, "node")
     full = texts.mapInArrow(lambda batches: _with_shingles(batches, shingle_words), "node long, component long, blocks int, shingles binary")
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     dealt = full.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
