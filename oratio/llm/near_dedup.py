@@ -131,18 +131,10 @@ def _only_listed(texts: DataFrame, listed: DataFrame) -> DataFrame:
     The nodes' hashes are marked in a bitmap of fixed size. With very many nodes it fills up and lets more rows pass, but never drops one of them.
     """
     bit = (F.pmod(F.xxhash64("node"), F.lit(MARKS)) + 1).alias("bit")
-    marked = listed.select(bit).groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
-    marks = np.zeros(MARKS // 8, np.uint8)
-    for bucket, bits in marked.collect():  # at most MARKS bits
-        part = np.frombuffer(bits, np.uint8)
-        marks[(bucket - 1) * len(part) : bucket * len(part)] = part
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = batch["bit"].to_numpy() - 1
-            yield batch.filter(pa.array((marks[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)).select(["node", "text"])
-
-    return texts.select("node", "text", bit).mapInArrow(keep, "node long, text string")
+    bucket, place = F.bitmap_bucket_number("bit").alias("bucket"), F.bitmap_bit_position("bit")
+    marked = listed.select(bit).groupBy(bucket).agg(F.bitmap_construct_agg(place).alias("bits"))  # MARKS bits at most
+    found = texts.select("node", "text", bit).select("node", "text", place.alias("place"), bucket).join(F.broadcast(marked), "bucket")
+    return found.where("shiftright(int(conv(hex(substring(bits, int(place div 8) + 1, 1)), 16, 10)), int(place % 8)) & 1 = 1").select("node", "text")
 
 
 def find_links(sets: list[np.ndarray], blocks: np.ndarray, similarity: int) -> list[tuple[int, int]]:

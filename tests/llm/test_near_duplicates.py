@@ -48,3 +48,12 @@ def test_classes_match_all_pairs(spark, monkeypatch, words, similarity, block, f
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = near_dedup.near_duplicates(docs, words, similarity).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _by_pairs(texts, words, similarity)
+
+
+def test_bitmap_drops_no_listed_text(spark, monkeypatch):
+    for marks in (near_dedup.MARKS, 2**15):
+        monkeypatch.setattr(near_dedup, "MARKS", marks)
+        texts = spark.range(20_000).selectExpr("id AS node", "string(id) AS text")
+        found = {r.node for r in near_dedup._only_listed(texts, texts.where("node % 7 = 0")).collect()}
+        assert {i for i in range(20_000) if i % 7 == 0} <= found and len(found) < (3_000 if marks > 2**20 else 6_000)
+        assert near_dedup._only_listed(texts, texts.limit(0)).count() == 0
