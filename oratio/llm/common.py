@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,6 +18,28 @@ WORD = r"[^\x20\x09-\x0D]+"
 ROWS_PER_BUCKET = 20_000
 
 
+#: Where ``staged`` wrote since ``staging`` began; None outside of it.
+_staged_paths: list[str] | None = None
+
+
+def remove_staged(spark: SparkSession, paths: list[str]) -> None:
+    """Delete tables that this run wrote."""
+    for path in map(spark.sparkContext._jvm.org.apache.hadoop.fs.Path, paths):
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end whatever ``staged`` wrote meanwhile. Results must be written before that."""
+    global _staged_paths
+    outer, _staged_paths = _staged_paths, []
+    try:
+        yield
+    finally:
+        paths, _staged_paths = _staged_paths, outer
+        remove_staged(spark, paths)
+
+
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once as Parquet under the shared checkpoint folder and read back.
 
@@ -23,6 +47,8 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     and lets Spark plan what follows from the table's true size.
     """
     path = work_dir(df.sparkSession, purpose)
+    if _staged_paths is not None:
+        _staged_paths.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
