@@ -7,16 +7,16 @@ documents with their columns as they came.
 from __future__ import annotations
 
 import os
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oratio.llm.common import read_table, staged
+from oratio.llm.common import read_table, remove_staged, staging
 from oratio.llm.exact_dedup import drop_exact_duplicates
 from oratio.llm.mixing import mixed_corpus
 from oratio.llm.near_dedup import drop_near_duplicates
 from oratio.llm.packing import VOCABULARY, pack_documents
 from oratio.llm.quality_rules import keep_good_documents
+from oratio.session import work_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -54,6 +54,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the folder's documents, each written as Parquet and read again by the next."""
-    documents = read_table(spark, sf_dir, "documents")
-    return reduce(lambda docs, stage: staged(stage[1](spark, docs, sf_dir), "pipeline"), STAGES, documents)
+    """All stages over the folder's documents, each written as Parquet and read again by the next.
+
+    What a stage kept for itself is removed once its result is written, and that result once the next one is.
+    """
+    docs, last = read_table(spark, sf_dir, "documents"), []
+    for _, stage in STAGES:
+        path = work_dir(spark, "pipeline")
+        with staging(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
+        remove_staged(spark, last)
+        last = [path]
+    return docs
