@@ -7,7 +7,10 @@ all sets. With rare tokens first, most documents share none there and need no co
    sets hold them, and the rest by hash, so only that quarter is counted, each token in one shuffle.
    Tokens so frequent that one task would get a noticeable share of all rows aren't counted and come last.
 2. Sets that share a prefix token, directly or through others, form a group. Links never leave it.
-3. Within a group prefixes adapt. A set whose prefix tokens are frequent there, and would bring
+3. Unlike texts chain into large groups where each shares some token with the next. Similar sets share a prefix
+   token in every common order, so a large group is split by further orders, each with another quarter of the
+   hash values first. Each order asks for one more shared token, and no link is lost.
+4. Within a group prefixes adapt. A set whose prefix tokens are frequent there, and would bring
    many candidates, gets a longer prefix, and a pair must then share as many more tokens before its
    sets are compared in full. Sets already known to be connected aren't compared.
 
@@ -33,6 +36,8 @@ SHINGLE_WORDS = 4
 SIMILARITY = 85
 #: Tokens below this hash, a quarter of them all, come first in the common order.
 COUNTED_BELOW = -(2**63) + 2**62
+#: Common orders tried in all, one for each quarter.
+ORDERS = 4
 #: Hash cells in which all tokens are counted first. A cell with over twice the mean holds a very frequent one.
 CELLS = 4096
 #: Bits of the bitmap that marks documents which may have a near duplicate: 8 MB.
@@ -65,31 +70,36 @@ def _least_overlap(size: np.ndarray | int, similarity: int) -> np.ndarray | int:
     return -(-similarity * size // 100)
 
 
-def _count_cells(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
+def _in_order(tokens: np.ndarray, order: int) -> np.ndarray:
+    """The tokens, renamed so that the quarter numbered ``order`` lies below ``COUNTED_BELOW``."""
+    return np.sort(tokens ^ np.uint64(order << 62).view(np.int64)) if order else tokens
+
+
+def _count_cells(batches: Iterator[pa.RecordBatch], shingle_words: int, order: int) -> Iterator[pa.RecordBatch]:
     held = np.zeros(CELLS, np.int64)
     for batch in batches:
         for text in batch["text"]:
-            tokens = shingles(text.as_py(), shingle_words)
+            tokens = _in_order(shingles(text.as_py(), shingle_words), order)
             held += np.bincount(tokens[tokens < COUNTED_BELOW] & (CELLS - 1), minlength=CELLS)
     cells = np.flatnonzero(held)
     yield pa.record_batch([pa.array(cells), pa.array(held[cells])], ["cell", "held"])
 
 
-def _frequent_cells(docs: DataFrame, shingle_words: int) -> np.ndarray:
+def _frequent_cells(docs: DataFrame, shingle_words: int, order: int = 0) -> np.ndarray:
     """For each cell, whether one of its tokens may be in a noticeable share of all sets."""
-    counts = docs.select("text").mapInArrow(lambda batches: _count_cells(batches, shingle_words), "cell long, held long")
+    counts = docs.select("text").mapInArrow(lambda batches: _count_cells(batches, shingle_words, order), "cell long, held long")
     held = np.zeros(CELLS, np.int64)
     for cell, n in counts.groupBy("cell").agg(F.sum("held")).collect():  # at most CELLS rows
         held[cell] = n
     return held > 2 * held.mean()
 
 
-def _describe(batches: Iterator[pa.RecordBatch], shingle_words: int, similarity: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _describe(batches: Iterator[pa.RecordBatch], shingle_words: int, similarity: int, frequent: np.ndarray, order: int) -> Iterator[pa.RecordBatch]:
     """Each text's set: its size and digest, the length of its prefix, the tokens to count and those that fill up the prefix if these are too few."""
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-            tokens = shingles(text.as_py(), shingle_words)
+            tokens = _in_order(shingles(text.as_py(), shingle_words), order)
             late = frequent[tokens & (CELLS - 1)]
             first = (tokens < COUNTED_BELOW) & ~late
             counted, rest = tokens[first], tokens[~first]
@@ -102,6 +112,16 @@ def _describe(batches: Iterator[pa.RecordBatch], shingle_words: int, similarity:
         yield pa.record_batch([pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], names)
 
 
+def _described(docs: DataFrame, shingle_words: int, similarity: int, order: int = 0) -> DataFrame:
+    """The set of each of ``docs`` (``doc_id, text``), with what its prefix in the given order is made from."""
+    frequent = _frequent_cells(docs, shingle_words, order)
+    sets = docs.select("doc_id", "text").mapInArrow(
+        lambda batches: _describe(batches, shingle_words, similarity, frequent, order),
+        "doc_id long, n_shingles long, set_key binary, prefix long, counted array<long>, fill array<long>",
+    )
+    return staged(sets, "shingle-sets")
+
+
 def _groups(described: DataFrame, copies: DataFrame) -> DataFrame:
     """``node, component`` of the sets that share a prefix token with another, directly or through others.
 
@@ -137,6 +157,28 @@ def _only_listed(texts: DataFrame, listed: DataFrame) -> DataFrame:
     return found.where("shiftright(int(conv(hex(substring(bits, int(place div 8) + 1, 1)), 16, 10)), int(place % 8)) & 1 = 1").select("node", "text")
 
 
+def _with_blocks(groups: DataFrame) -> DataFrame:
+    """``node, n_shingles, component, blocks`` of ``groups`` (without ``blocks``) that have several nodes."""
+    blocks = groups.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"), F.count(F.lit(1)).alias("_nodes"))
+    return staged(groups.join(blocks.where("_nodes > 1"), "component").select("node", "n_shingles", "component", "blocks").distinct(), "near-members")
+
+
+def _split_large(members: DataFrame, docs: DataFrame, shingle_words: int, similarity: int) -> DataFrame:
+    """``members`` with groups of several blocks split by further orders, as long as there are any."""
+    for order in range(1, ORDERS):
+        large = members.where("blocks > 1")
+        if large.isEmpty():
+            break
+        # Other texts that the bitmap lets pass can only join groups, and are gone after the join below.
+        texts = _only_listed(docs.select(F.col("doc_id").alias("node"), "text"), large).withColumnRenamed("node", "doc_id")
+        described = _described(texts, shingle_words, similarity, order)
+        again = _groups(described, described.select("doc_id").limit(0)).select("node", F.col("component").alias("_again"))
+        split = large.join(again, "node").withColumn("component", F.xxhash64("component", "_again"))  # equal hashes would only join groups
+        columns = ["node", "n_shingles", "component"]
+        members = _with_blocks(members.where("blocks = 1").select(columns).union(split.select(columns)))
+    return members
+
+
 def find_links(sets: list[np.ndarray], blocks: np.ndarray, similarity: int) -> list[tuple[int, int]]:
     """Links that connect all similar sets of a group, as pairs of positions; those already connected get none.
 
@@ -202,14 +244,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
     Null and blank texts have no shingles and link with nothing. Rows repeated under one ``doc_id``
     count as one document, linked with whatever one of them is. An empty table gives no rows.
     """
-    frequent = _frequent_cells(docs, shingle_words)
-    described = staged(
-        docs.select("doc_id", "text").mapInArrow(
-            lambda batches: _describe(batches, shingle_words, similarity, frequent),
-            "doc_id long, n_shingles long, set_key binary, prefix long, counted array<long>, fill array<long>",
-        ),
-        "shingle-sets",
-    )
+    described = _described(docs, shingle_words, similarity)
     sets = described.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("set_id"), F.count(F.lit(1)).alias("copies"))
     nodes = staged(
         described.select("doc_id", "n_shingles", "set_key").join(sets.where("copies > 1"), "set_key", "left")
@@ -217,9 +252,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
         "equal-sets",
     )
     groups = _groups(described, nodes.where("doc_id <> node").select("doc_id"))
-    groups = staged(groups.join(nodes.where("doc_id = node").select("node", "n_shingles"), "node"), "near-groups")
-    blocks = groups.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    members = staged(groups.join(blocks, "component").select("node", "component", "blocks").distinct(), "near-members")
+    sized = groups.join(nodes.where("doc_id = node").select("node", "n_shingles"), "node")
+    members = _split_large(_with_blocks(staged(sized, "near-groups")), docs, shingle_words, similarity).drop("n_shingles").distinct()
     texts = _only_listed(docs.select(F.col("doc_id").alias("node"), "text"), members).join(members, "node")
     full = texts.mapInArrow(lambda batches: _with_shingles(batches, shingle_words), "node long, component long, blocks int, shingles binary")
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")

@@ -43,13 +43,33 @@ def _by_pairs(texts, words, similarity):
 def test_classes_match_all_pairs(spark, monkeypatch, words, similarity, block, frequent):
     monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", block)
     if frequent:  # as if half of all cells held a very frequent token
-        monkeypatch.setattr(near_dedup, "_frequent_cells", lambda docs, words: np.arange(near_dedup.CELLS) % 2 == 0)
+        monkeypatch.setattr(near_dedup, "_frequent_cells", lambda docs, words, order: np.arange(near_dedup.CELLS) % 2 == 0)
     texts = _texts()
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = near_dedup.near_duplicates(docs, words, similarity).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _by_pairs(texts, words, similarity)
 
 
+def test_large_groups_are_split_by_further_orders(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 300)
+    # Made-up texts: thirty unlike ones and a near copy of the first, all taken for one group of two blocks.
+    texts = [" ".join(f"w{i}-{k}" for k in range(60)) for i in range(30)]
+    texts.append(texts[0] + " end")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    members = docs.selectExpr("doc_id AS node", "57L AS n_shingles", "0L AS component", "6 AS blocks")
+    found = near_dedup._split_large(members, docs, 4, 85).collect()
+    assert {(r.node, r.blocks) for r in found} == {(0, 1), (30, 1)} and len({r.component for r in found}) == 1
+
+
+def test_every_order_puts_another_quarter_first():
+    tokens = np.sort(np.random.default_rng(1).integers(-(2**63), 2**63 - 1, 400))
+    early = []
+    for order in range(near_dedup.ORDERS):
+        renamed = near_dedup._in_order(tokens, order)
+        early += (renamed[renamed < near_dedup.COUNTED_BELOW] ^ np.uint64(order << 62).view(np.int64)).tolist()
+    assert sorted(early) == tokens.tolist()
+
+
 def test_bitmap_drops_no_listed_text(spark, monkeypatch):
     for marks in (near_dedup.MARKS, 2**15):
         monkeypatch.setattr(near_dedup, "MARKS", marks)
