@@ -207,6 +207,38 @@ def test_ordinary_words_beside_license(spark):
     assert {r.text: [d.label for d in r._detections] for r in found} == texts
 
 
+def test_wordings_begin_with_plain_words():
+    for _, wording in license_scan.WORDINGS:
+        assert re.fullmatch(r"[a-z0-9]+( [a-z0-9]+){3}", " ".join(wording.split()[:license_scan.KEY_WORDS])), wording
+        re.compile(wording)
+
+
+def test_notices_that_stand_alone(spark):
+    texts = {
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License": "lgpl",
+        "This program is free software; you can redistribute it and/or\n# modify it under the same terms as Perl itself.": "perl",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl",
+        "The contents of this file are subject to the Sun Public License Version 1.0": "spl",
+        "The contents of this file are subject to the terms of the Common Development and Distribution License": "cddl",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Distribution License v. 1.0": "edl",
+        "This Open Software License (the \"License\") applies to any original work of authorship": "osl",
+        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.": "bsd",
+        "Permission to use, copy, modify, and distribute this software and its documentation for any purpose with or without fee is hereby granted": "ntp",
+        "The origin of this software must not be misrepresented; you must not claim that you wrote the original software.": "zlib",
+        "This software is based in part on the work of the Independent JPEG Group.": "ijg",
+        "To the extent possible under law, Jo Doe has waived all copyright and related or neighboring rights to this work.": "cc0",
+        "The author disclaims copyright to this source code. In place of a legal notice, here is a blessing": "blessing",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.": "cc-by-nc-sa",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by",
+        "This file has been put into the public domain.": "public-domain",
+        "You may not move, change, disable, or circumvent the license key functionality in the software": "elastic",
+        "To the extent possible, the file was placed in a folder by people who use the software.": None,
+        "You are free to copy the recipe, and you must give any other guests a plate.": None,
+    }
+    found = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {list(texts)[r.doc_id]: {d.label for d in r._detections} for r in found} == {t: {label} - {None} for t, label in texts.items()}
+
+
 def test_license_texts_need_no_name(spark):
     bsd = """Redistribution and use in source and binary forms, with or without
  * modification, are permitted provided that the following conditions are met:
