@@ -9,11 +9,12 @@ import random
 import re
 from datetime import datetime
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
 from oratio.llm import exact_dedup, language_id, license_scan, mixing, near_dedup, packing, pseudonyms, quality_rules, quality_score, toxicity
-from oratio.llm.text_stats import add_text_stats
+from oratio.llm.text_stats import RATIOS, add_text_stats
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, words string"
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), packing.VOCABULARY)
@@ -139,6 +140,24 @@ def test_quality_is_learned(spark, docs, empty):
     assert quality_rules.keep_good_documents(empty, labels).count() == 0
 
 
+def test_quality_weighs_all_pairs(spark):
+    """At the learned weights the loss over every pair of a good and a bad document has no slope left."""
+    # Made-up labels that the texts explain only in part.
+    rows = [(i, _prose(i, 60) + " ### $$$" * (i % 7) + " A. B!" * (i % 5)) for i in range(300)]
+    good = {i: int(i % 7 + i % 3 < 5) for i, _ in rows}
+    corpus = spark.createDataFrame(rows, "doc_id long, text string")
+    model = quality_score.learn_quality(corpus, spark.createDataFrame(list(good.items()), "doc_id long, quality int"))
+    stats = {r.doc_id: [r._stats[k] for k in RATIOS] for r in add_text_stats(corpus).collect()}
+    x = np.minimum(np.sqrt([stats[i] for i in good]), model.caps)
+    scale = x.std(axis=0) + 1e-9
+    is_good = np.array(list(good.values())) == 1
+    pairs = ((x[is_good][:, None] - x[~is_good][None]) / scale).reshape(-1, len(RATIOS))
+    weights = np.array(model.weights) * scale
+    slope = quality_score.PENALTY * weights - (pairs / (1 + np.exp(pairs @ weights))[:, None]).mean(axis=0)
+    assert np.abs(weights).max() > 0.5 and np.abs(slope).max() < 1e-4
+    assert (x @ model.weights < model.cut).sum() == (~is_good).sum()
+
+
 def test_toxicity_is_learned(spark, docs):
     rows = [(i, _prose(i, 60) + (" you idiot" if i % 4 == 0 else ""), None, None, 0, "") for i in range(300)]
     corpus = spark.createDataFrame(rows, SCHEMA)
