@@ -48,6 +48,18 @@ def test_neighbours_with_equal_and_distant_tones(spark, many):
     assert {tuple(r)[:5] for r in speakers.similar_speakers(clean).collect()} == neighbours(tones)
 
 
+def test_neighbours_across_regions(spark, tmp_path, monkeypatch):
+    """No task holds more than a region, however many speakers lie close together, and neighbours are found across regions."""
+    monkeypatch.setattr(speakers, "REGION_TONES", 20)
+    monkeypatch.setattr(speakers, "DISTANCES", 50)
+    draw = random.Random(5)
+    rows = [(f"S{i}", f"P{i % 3}", *[round(draw.gauss(0.2, 0.01 if i % 9 else 0.2), 2 if i % 2 else 6) for _ in EMOTIONS]) for i in range(400)]
+    points = spark.createDataFrame(rows, "speaker_name string, party_name string, " + ", ".join(f"{e} double" for e in EMOTIONS))
+    assert max(r["count"] for r in speakers._in_regions(points, f"{tmp_path}/regions").groupBy("region").count().collect()) <= 20
+    monkeypatch.setattr(speakers, "speaker_tones", lambda clean: clean)
+    assert {tuple(r)[:5] for r in speakers.similar_speakers(points).collect()} == neighbours({r[:2]: r[2:] for r in rows})
+
+
 def one_apart(a, b):
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b, strict=True)) == 1
