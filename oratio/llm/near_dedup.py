@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oratio.llm.common import ranges, read_table, staged
-from oratio.llm.components import connected_components, contracted_in_place
+from oratio.llm.components import connected_components
 
 #: Words in a shingle, where no other number is given.
 SHINGLE_WORDS = 4
@@ -135,13 +135,14 @@ def _groups(described: DataFrame, copies: DataFrame) -> DataFrame:
     room = described.select("doc_id", (F.col("prefix") - F.size("counted")).alias("room"))
     early = late.join(room, "doc_id").where(F.col("place") <= F.col("room") + F.col("late"))
     early = early.join(copies, "doc_id", "left_anti").select("token", "doc_id")
-    # No counted token is in a noticeable share of all sets, so one task can link each set with the one before it.
-    chained = early.select(F.col("doc_id").alias("a"), F.lag("doc_id").over(Window.partitionBy("token").orderBy("doc_id")).alias("b"))
-    links = staged(contracted_in_place(chained.where("b IS NOT NULL")), "prefix-links")
+    # No counted token is in a noticeable share of all sets, so one task can link each set with the first one.
+    # Near copies share many tokens but mostly the same first set, so few of their links are distinct.
+    first = F.min("doc_id").over(Window.partitionBy("token").orderBy("doc_id"))
+    links = staged(early.select(F.col("doc_id").alias("a"), first.alias("b")).where("a > b"), "prefix-links")
     fill = described.where("size(fill) > 0").select("doc_id", "fill").join(copies, "doc_id", "left_anti").select("doc_id", F.explode("fill").alias("token"))
     fill = staged(fill, "prefix-fill")
     first = fill.groupBy("token").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    more = contracted_in_place(fill.join(first, "token").select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
+    more = fill.join(first, "token").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).where("a > b")
     return connected_components(links.union(more))
 
 

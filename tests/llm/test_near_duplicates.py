@@ -77,3 +77,24 @@ def test_bitmap_drops_no_listed_text(spark, monkeypatch):
         found = {r.node for r in near_dedup._only_listed(texts, texts.where("node % 7 = 0")).collect()}
         assert {i for i in range(20_000) if i % 7 == 0} <= found and len(found) < (3_000 if marks > 2**20 else 6_000)
         assert near_dedup._only_listed(texts, texts.limit(0)).count() == 0
+
+
+def test_near_copies_get_few_links(spark, monkeypatch):
+    """Near copies share many tokens, but the links to be contracted don't grow with their number."""
+    draw, texts = random.Random(4), []
+    for _ in range(200):  # made-up near copies: one text with a word changed
+        words = [f"w{k}" for k in range(120)]
+        words[draw.randrange(120)] = f"n{draw.randrange(500)}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kind, contracted = type(docs), []
+    plain = kind.mapInArrow
+
+    def counted(df, func, schema, *args, **kwargs):
+        if schema == "a long, b long":
+            contracted.append(df.count())
+        return plain(df, func, schema, *args, **kwargs)
+
+    monkeypatch.setattr(kind, "mapInArrow", counted)
+    assert {r.component_id for r in near_dedup.near_duplicates(docs, 5, 80).collect()} == {0}
+    assert contracted and max(contracted) < 5 * len(texts)
